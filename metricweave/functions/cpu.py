@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INF = F.lit(float("inf")).cast("float")
 
 
 def literal_figure(new: Column, old: Column, dt: Column) -> Column:
     dt_f = dt.cast("float")
-    quotient = F.when(dt == 0, old * _INF).otherwise((old / dt_f).cast("float")).cast("float")
+    quotient = F.when(dt == 0, old * F.lit(float("inf")).cast("float")).otherwise((old / dt_f).cast("float")).cast("float")
     diff = (new - quotient).cast("float")
     return (F.lit(100).cast("float") * diff).cast("float")
 
