@@ -25,3 +25,12 @@ def read_stream_table(spark: SparkSession, path: str, name: str, max_files: int
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """Glob for table `name` as a file-stream source.
+
+    The file source wants a folder or a glob; the glob matches the table whether it is stored as
+    one parquet file or as a folder of them.
+    """
+    return os.path.join(data_dir, f"{name}.parque[t]")
