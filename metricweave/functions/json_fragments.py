@@ -56,15 +56,19 @@ def last_wins(metrics: Column) -> Column:
 def classify_fragments(records: DataFrame, keep_metrics: tuple[str, ...] | None = None) -> DataFrame:
     """Add `reason` (null when accepted), `idContainer`, `timestamp` and `metrics` to `records`.
 
-    `keep_metrics` prunes the typed map to the given names after every value has been validated;
-    jobs that read only a few names use it so the rest never reaches a shuffle.
+    The typed columns are meaningful only where `reason` is null. `keep_metrics` prunes the typed
+    map to the given names after every value has been validated; jobs that read only a few names
+    use it so the rest never reaches a shuffle.
+
+    The JSON is parsed inside an `inline` generator on purpose: a filter on the outcome cannot be
+    pushed below a generator whose output it reads, so Catalyst does not copy the parse into the
+    filter condition, and each record is parsed once.
     """
-    parsed = records.withColumns(
-        {
-            "_p": F.from_json(F.col("value"), _FRAGMENT_SCHEMA, _STRICT_JSON),
-            "_k": F.json_object_keys(F.col("value")),
-        }
+    parsed_struct = F.struct(
+        F.from_json(F.col("value"), _FRAGMENT_SCHEMA, _STRICT_JSON).alias("_p"),
+        F.json_object_keys(F.col("value")).alias("_k"),
     )
+    parsed = records.select("*", F.inline(F.array(parsed_struct)))
     reparsed = F.from_json(F.col("value"), _METRICS_TEXT_SCHEMA, _STRICT_JSON)
     typed = parsed.withColumns(
         {
@@ -107,14 +111,17 @@ def classify_fragments(records: DataFrame, keep_metrics: tuple[str, ...] | None
     if keep_metrics is not None:
         names = list(keep_metrics)
         metrics_typed = F.map_filter(metrics_typed, lambda k, v: k.isin(*names))
-    metrics_typed = last_wins(F.transform_values(metrics_typed, lambda k, v: v.try_cast("float")))
+    metrics_typed = F.transform_values(metrics_typed, lambda k, v: v.try_cast("float"))
     empty = F.create_map().cast("map<string,float>")
-    out = typed.withColumn("reason", reason)
-    accepted = F.col("reason").isNull()
-    return out.withColumns(
-        {
-            "idContainer": F.when(accepted, id_text),
-            "timestamp": F.when(accepted, ts_long),
-            "metrics": F.when(accepted, F.coalesce(metrics_typed, empty)),
-        }
-    ).drop("_p", "_k", "_idt", "_tst", "_syntax_ok")
+    return (
+        typed.withColumns(
+            {
+                "reason": reason,
+                "idContainer": id_text,
+                "timestamp": ts_long,
+                "_m": F.coalesce(metrics_typed, empty),
+            }
+        )
+        .withColumn("metrics", last_wins(F.col("_m")))
+        .drop("_p", "_k", "_idt", "_tst", "_syntax_ok", "_m")
+    )

@@ -34,3 +34,17 @@ def stream_source(data_dir: str, name: str) -> str:
     one parquet file or as a folder of them.
     """
     return os.path.join(data_dir, f"{name}.parque[t]")
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """Hash-partition records by position when they arrive in fewer splits than there are cores.
+
+    A landed table stored as a few large row groups scans in a few tasks, which would leave the
+    JSON parse on a handful of cores. Partitioning on (partition, offset) keeps copies of a
+    position together, so a later dedupe by position reuses this shuffle. When the scan already
+    has at least one split per core, nothing changes.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "partition", "offset")
