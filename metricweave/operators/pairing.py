@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cpu import figure_kind, literal_figure, rate_figure
 from ..functions.windows import reset_epoch
+from ..session import checkpoint_dir
 
 
 def pair_with_previous(
@@ -24,29 +25,34 @@ def pair_with_previous(
     chunk: str = "window_start",
     order: str = "last_arrival",
 ) -> DataFrame:
-    """Add `prev_<c>` for every column in `carry` and `has_prev`; the first row of a key has none."""
+    """Add `prev_<c>` for every column in `carry` and `has_prev`; the first row of a key has none.
+
+    The rows feed both sides of the chunk-boundary join, so they are first checkpointed to the
+    session's checkpoint folder: the input (a JSON parse and a merge, usually) runs once, and a
+    lost executor recomputes from the checkpoint instead of from the raw records.
+    """
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    whole = F.struct(*[F.col(c) for c in rows.columns])
     in_chunk = Window.partitionBy(key, chunk).orderBy(order)
     tagged = rows.select(
-        "*",
-        *[F.lag(c).over(in_chunk).alias(f"_lag_{c}") for c in carry],
-        F.lag(F.lit(True)).over(in_chunk).isNull().alias("_first_in_chunk"),
+        key,
+        chunk,
+        whole.alias("_row"),
+        F.lag(whole).over(in_chunk).alias("_lag"),
         F.lead(F.lit(True)).over(in_chunk).isNull().alias("_last_in_chunk"),
     )
     chunk_order = Window.partitionBy(key).orderBy(chunk)
     last_of_chunk = tagged.where("_last_in_chunk").select(
-        key,
-        chunk,
-        *[F.lag(c).over(chunk_order).alias(f"_pc_{c}") for c in carry],
-        F.lag(F.lit(True)).over(chunk_order).isNotNull().alias("_chunk_has_prev"),
+        key, chunk, F.lag(F.col("_row")).over(chunk_order).alias("_prev_chunk_last")
     )
     joined = tagged.join(last_of_chunk, [key, chunk], "left")
-    first = F.col("_first_in_chunk")
-    out = joined.select(
-        *rows.columns,
-        *[F.when(first, F.col(f"_pc_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carry],
-        F.when(first, F.coalesce(F.col("_chunk_has_prev"), F.lit(False))).otherwise(F.lit(True)).alias("has_prev"),
+    prev = F.coalesce(F.col("_lag"), F.col("_prev_chunk_last"))
+    return joined.select(
+        *[F.col(f"_row.{c}").alias(c) for c in rows.columns],
+        *[prev[c].alias(f"prev_{c}") for c in carry],
+        prev.isNotNull().alias("has_prev"),
     )
-    return out
 
 
 def previous_sample(samples: DataFrame) -> DataFrame:
