@@ -114,15 +114,32 @@ def window_merge_changelog(frags: DataFrame, size: str = WINDOW) -> DataFrame:
 def running_known(frags: DataFrame, size: str = WINDOW, names=NEEDED_METRICS) -> DataFrame:
     """Per accepted fragment, its sample's merged-so-far value of each of `names`."""
     deduped = distinct_positions(windowed(frags, size), *SAMPLE)
+    return running_merge(deduped, names).drop(*[f"_has_{n}" for n in names])
+
+
+def running_merge(rows: DataFrame, names=NEEDED_METRICS) -> DataFrame:
+    """Running first-value merge of windowed rows per sample, in arrival order.
+
+    Adds one column per name (the merged-so-far value) and `_has_<name>` (whether any row so far
+    carried the name, even with a null value).
+    """
     running = Window.partitionBy(*SAMPLE).orderBy("arrival").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = {
+    firsts = {
         n: F.first(
             F.when(F.map_contains_key("metrics", F.lit(n)), F.struct(F.col("metrics")[n].alias("v"))),
             ignorenulls=True,
-        ).over(running)["v"]
+        ).over(running)
         for n in names
     }
-    return deduped.select("partition", "offset", "record_ts", "arrival", *SAMPLE, *[c.alias(n) for n, c in cols.items()])
+    return rows.select(
+        "partition",
+        "offset",
+        "record_ts",
+        "arrival",
+        *SAMPLE,
+        *[c["v"].alias(n) for n, c in firsts.items()],
+        *[c.isNotNull().alias(f"_has_{n}") for n, c in firsts.items()],
+    )
 
 
 def rekey_windowed(merged: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from ..config import DEFAULT_LATENESS, NEEDED_METRICS, RESET_MS, WINDOW
 from ..operators.merge import SAMPLE, first_wins_fold
 from ..operators.parse import classify_fragments
 from ..plans.normalize import OUTPUT, normalize_samples
+from ..session import checkpoint_dir
 from ..sources.envelope import arrival_key
 from ..functions.windows import tumbling
 from .runner import read_batches
@@ -109,3 +110,86 @@ def pairing_writer(output_path: str, state_path: str, reset_ms: int | None = RES
         )
 
     return write
+
+
+OPEN_SCHEMA = "idContainer STRING, timestamp BIGINT, window_start TIMESTAMP, metrics MAP<STRING,FLOAT>, seen_max TIMESTAMP"
+EACH_COLUMNS = ("partition", "offset", *OUTPUT)
+
+
+def _latest_version(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    versions = read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
+    latest = versions.agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+
+
+def each_writer(output_path: str, state_path: str, size: str = WINDOW, lateness_s: int = 86_400,
+                reset_ms: int | None = RESET_MS, formula: str = "literal"):
+    """foreachBatch function of the per-fragment normalizer.
+
+    State, versioned by batch id: the open samples' merges so far (dropped once their window is a
+    `lateness_s` behind the latest record time seen) and each container's last emission.
+    """
+    from ..operators.merge import running_merge, windowed
+
+    names = list(NEEDED_METRICS)
+    open_path, last_path = os.path.join(state_path, "open"), os.path.join(state_path, "last")
+
+    def write(frags: DataFrame, batch_id: int) -> None:
+        spark = frags.sparkSession
+        opened = _latest_version(spark, open_path, OPEN_SCHEMA, batch_id)
+        last = _latest_version(spark, last_path, STATE_SCHEMA, batch_id)
+        fresh = windowed(frags, size).select("partition", "offset", "record_ts", "arrival", *SAMPLE, "metrics")
+        seeds = opened.select(
+            F.lit(None).cast("int").alias("partition"),
+            F.lit(None).cast("long").alias("offset"),
+            F.lit(None).cast("timestamp").alias("record_ts"),
+            F.lit(None).cast("decimal(38,0)").alias("arrival"),
+            *SAMPLE,
+            "metrics",
+        )
+        merged = running_merge(fresh.unionByName(seeds), names).checkpoint(eager=True)
+        emissions = merged.where(F.col("offset").isNotNull()).withColumnsRenamed(
+            {"record_ts": "last_record_ts", "arrival": "last_arrival"}
+        )
+        rows = normalize_samples(emissions.drop(*[f"_has_{n}" for n in names]), reset_ms, formula,
+                                 extra=("partition", "offset"), state=last)
+        rows.select(*EACH_COLUMNS).write.mode("overwrite").parquet(os.path.join(output_path, f"batch_id={batch_id}"))
+
+        entries = F.filter(
+            F.array(*[F.struct(F.lit(n).alias("key"), F.col(n).alias("value"), F.col(f"_has_{n}").alias("has")) for n in names]),
+            lambda e: e["has"],
+        )
+        as_map = F.map_from_entries(F.transform(entries, lambda e: F.struct(e["key"], e["value"])))
+        seen_max = merged.agg(F.max("record_ts")).first()[0]
+        prior_max = opened.agg(F.max("seen_max")).first()[0]
+        seen = max([t for t in (seen_max, prior_max) if t is not None], default=None)
+        newest = F.max_by(F.struct(as_map.alias("metrics")), F.coalesce("arrival", F.lit(-1).cast("decimal(38,0)")))
+        touched = merged.groupBy(*SAMPLE).agg(newest.alias("m")).select(*SAMPLE, "m.metrics")
+        kept = opened.drop("seen_max").join(touched.select(*SAMPLE), list(SAMPLE), "left_anti").unionByName(touched)
+        if seen is not None:
+            horizon = F.lit(seen).cast("timestamp") - F.expr(f"INTERVAL {lateness_s} SECONDS")
+            kept = kept.where(F.col("window_start") + F.expr(f"INTERVAL {_seconds(size)} SECONDS") > horizon)
+        kept.withColumn("seen_max", F.lit(seen).cast("timestamp")).write.mode("overwrite").parquet(
+            os.path.join(open_path, f"batch_id={batch_id}")
+        )
+
+        values = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.col(n) for n in names]))
+        latest = F.max_by(F.struct("timestamp", values.alias("metrics"), "last_record_ts"), "last_arrival")
+        new_last = emissions.groupBy("idContainer").agg(latest.alias("s")).select(
+            F.col("idContainer").alias("container_id"), "s.timestamp", "s.metrics", F.col("s.last_record_ts").alias("record_ts")
+        )
+        n = new_last.select("container_id", F.struct("timestamp", "metrics", "record_ts").alias("n"))
+        o = last.select("container_id", F.struct("timestamp", "metrics", "record_ts").alias("o"))
+        o.join(n, "container_id", "full").select("container_id", F.coalesce("n", "o").alias("r")).select(
+            "container_id", "r.timestamp", "r.metrics", "r.record_ts"
+        ).write.mode("overwrite").parquet(os.path.join(last_path, f"batch_id={batch_id}"))
+
+    return write
+
+
+def _seconds(size: str) -> int:
+    amount, unit = size.split()
+    factor = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+    return int(amount) * factor
