@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import NEEDED_METRICS, WINDOW
-from ..sources.envelope import arrival_key, distinct_positions
+from ..sources.envelope import arrival_key
 from ..functions.windows import tumbling
 
 SAMPLE = ("idContainer", "timestamp", "window_start")
@@ -68,15 +68,17 @@ def _entries_with_marker(metrics: Column) -> Column:
 def window_merge(frags: DataFrame, size: str = WINDOW) -> DataFrame:
     """One row per sample and window: first-value-wins metrics, last_record_ts and fragment count.
 
-    Fragments are hash-partitioned once on the sample key; the dedupe of positions and both
-    aggregation levels (per name, then per sample) reuse that partitioning. Memory per group is
-    bounded by the number of distinct names, not by the number of fragments.
+    Fragments are hash-partitioned once on the sample key and both aggregation levels (per name,
+    then per sample) reuse that partitioning. Every fragment also contributes one marker row
+    keyed by its arrival, which counts distinct positions; the other aggregates are unaffected by
+    redelivered copies, so no separate dedupe runs. Memory per group is bounded by the number of
+    distinct names, not by the number of fragments.
     """
-    deduped = distinct_positions(windowed(frags, size), *SAMPLE)
-    exploded = deduped.select(*SAMPLE, "record_ts", "arrival", _entries_with_marker(F.col("metrics")).alias("e"))
-    per_name = exploded.groupBy(*SAMPLE, F.col("e.name").alias("name")).agg(
+    rows = windowed(frags, size).repartition(*SAMPLE)
+    exploded = rows.select(*SAMPLE, "record_ts", "arrival", _entries_with_marker(F.col("metrics")).alias("e"))
+    marker_pos = F.when(F.col("e.name").isNull(), F.col("arrival"))
+    per_name = exploded.groupBy(*SAMPLE, F.col("e.name").alias("name"), marker_pos.alias("position")).agg(
         F.min_by("e.value", "arrival").alias("kept"),
-        F.count(F.lit(1)).alias("n"),
         F.max("record_ts").alias("last_ts"),
         F.max("arrival").alias("last_arrival"),
     )
@@ -84,7 +86,7 @@ def window_merge(frags: DataFrame, size: str = WINDOW) -> DataFrame:
     return per_name.groupBy(*SAMPLE).agg(
         F.map_from_entries(F.collect_list(entry)).alias("metrics"),
         F.max("last_ts").alias("last_record_ts"),
-        F.sum(F.when(F.col("name").isNull(), F.col("n"))).alias("fragments"),
+        F.count(F.col("position")).alias("fragments"),
         F.max("last_arrival").alias("last_arrival"),
     )
 
@@ -101,29 +103,41 @@ def first_wins_fold(maps: Column) -> Column:
 
 def window_merge_changelog(frags: DataFrame, size: str = WINDOW) -> DataFrame:
     """The partly merged sample after every accepted fragment, in arrival order."""
-    deduped = distinct_positions(windowed(frags, size), *SAMPLE)
-    running = Window.partitionBy(*SAMPLE).orderBy("arrival").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return deduped.select(
-        "partition",
-        "offset",
-        *SAMPLE,
-        first_wins_fold(F.collect_list("metrics").over(running)).alias("metrics"),
+    rows = windowed(frags, size).repartition(*SAMPLE)
+    ordered = Window.partitionBy(*SAMPLE).orderBy("arrival")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.select(
+            "partition",
+            "offset",
+            *SAMPLE,
+            first_wins_fold(F.collect_list("metrics").over(running)).alias("metrics"),
+            _is_copy(ordered).alias("_copy"),
+        )
+        .where(~F.col("_copy"))
+        .drop("_copy")
     )
 
 
+def _is_copy(ordered) -> Column:
+    """True for a redelivered copy: the previous row in arrival order has the same arrival."""
+    return F.coalesce(F.lag("arrival").over(ordered) == F.col("arrival"), F.lit(False))
+
+
 def running_known(frags: DataFrame, size: str = WINDOW, names=NEEDED_METRICS) -> DataFrame:
     """Per accepted fragment, its sample's merged-so-far value of each of `names`."""
-    deduped = distinct_positions(windowed(frags, size), *SAMPLE)
-    return running_merge(deduped, names).drop(*[f"_has_{n}" for n in names])
+    rows = windowed(frags, size).repartition(*SAMPLE)
+    return running_merge(rows, names).where(~F.col("_copy")).drop("_copy", *[f"_has_{n}" for n in names])
 
 
 def running_merge(rows: DataFrame, names=NEEDED_METRICS) -> DataFrame:
     """Running first-value merge of windowed rows per sample, in arrival order.
 
-    Adds one column per name (the merged-so-far value) and `_has_<name>` (whether any row so far
-    carried the name, even with a null value).
+    Adds one column per name (the merged-so-far value), `_has_<name>` (whether any row so far
+    carried the name, even with a null value) and `_copy` (the row repeats the previous arrival).
     """
-    running = Window.partitionBy(*SAMPLE).orderBy("arrival").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = Window.partitionBy(*SAMPLE).orderBy("arrival")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     firsts = {
         n: F.first(
             F.when(F.map_contains_key("metrics", F.lit(n)), F.struct(F.col("metrics")[n].alias("v"))),
@@ -139,6 +153,7 @@ def running_merge(rows: DataFrame, names=NEEDED_METRICS) -> DataFrame:
         *SAMPLE,
         *[c["v"].alias(n) for n, c in firsts.items()],
         *[c.isNotNull().alias(f"_has_{n}") for n, c in firsts.items()],
+        _is_copy(ordered).alias("_copy"),
     )
 
 
@@ -149,8 +164,9 @@ def rekey_windowed(merged: DataFrame) -> DataFrame:
 
 def split_samples(frags: DataFrame, size: str = WINDOW) -> DataFrame:
     """Samples whose fragments fall in two or more windows, with window and fragment counts."""
-    deduped = distinct_positions(windowed(frags, size), "idContainer", "timestamp")
-    per_window = deduped.groupBy("idContainer", "timestamp", "window_start").agg(F.count(F.lit(1)).alias("n"))
+    rows = windowed(frags, size).repartition("idContainer", "timestamp")
+    positions = rows.groupBy("idContainer", "timestamp", "window_start", "arrival").agg()
+    per_window = positions.groupBy("idContainer", "timestamp", "window_start").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_window.groupBy("idContainer", "timestamp")
         .agg(F.count(F.lit(1)).alias("windows"), F.sum("n").alias("fragments"))
@@ -160,8 +176,8 @@ def split_samples(frags: DataFrame, size: str = WINDOW) -> DataFrame:
 
 def conflicting_fragments(frags: DataFrame, size: str = WINDOW) -> DataFrame:
     """Names given two or more distinct values inside one merged sample, with the value kept."""
-    deduped = distinct_positions(windowed(frags, size), *SAMPLE)
-    exploded = deduped.select(*SAMPLE, "arrival", F.explode(F.col("metrics")).alias("name", "value"))
+    rows = windowed(frags, size).repartition(*SAMPLE)
+    exploded = rows.select(*SAMPLE, "arrival", F.explode(F.col("metrics")).alias("name", "value"))
     per_value = exploded.groupBy(*SAMPLE, "name", "value").agg(F.min("arrival").alias("first_arrival"))
     return (
         per_value.groupBy(*SAMPLE, "name")

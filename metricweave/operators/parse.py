@@ -9,7 +9,6 @@ from ..config import COUNTERS_TOPIC, METRICS_TOPIC
 from ..functions.integers import int_reason, int_value
 from ..functions.json_fragments import classify_fragments
 from ..sources.envelope import distinct_positions
-from ..sources.tables import spread
 
 FRAGMENT_COLUMNS = ("partition", "offset", "record_ts", "idContainer", "timestamp", "metrics")
 
@@ -17,7 +16,7 @@ FRAGMENT_COLUMNS = ("partition", "offset", "record_ts", "idContainer", "timestam
 def fragments(records: DataFrame, keep_metrics: tuple[str, ...] | None = None) -> DataFrame:
     """Accepted metric fragments of `records`, one per row given (no dedupe)."""
     columns = records.select("topic", "partition", "offset", "record_ts", "value")
-    classified = classify_fragments(spread(columns), keep_metrics)
+    classified = classify_fragments(columns, keep_metrics)
     return classified.where(F.col("reason").isNull()).drop("reason", "value")
 
 

@@ -18,7 +18,7 @@ from . import normalize as norm
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_records")
+    return read_table(spark, data_dir, "metric_records", spread_narrow=True)
 
 
 def _counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,9 @@ def distinct_positions(records: DataFrame, *cluster_by: str) -> DataFrame:
     if cluster_by:
         records = records.repartition(*[F.col(c) for c in cluster_by])
         return records.dropDuplicates([*cluster_by, *POSITION])
-    return records.dropDuplicates(list(POSITION))
+    # copies are identical rows, so a distinct over whole rows keeps one per position and plans
+    # as a hash aggregation (dropDuplicates would carry string buffers through a sort aggregate)
+    return records.distinct()
 
 
 def with_sequence(records: DataFrame, order: tuple[str, ...] = ARRIVAL, name: str = "seq") -> DataFrame:

@@ -14,9 +14,13 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a landed table with its declared schema (never inferred)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_narrow: bool = False) -> DataFrame:
+    """Read a landed table with its declared schema (never inferred).
+
+    With `spread_narrow`, a scan with fewer splits than cores is spread first (see `spread`).
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(df) if spread_narrow else df
 
 
 def read_stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -40,7 +44,7 @@ def spread(records: DataFrame) -> DataFrame:
     """Hash-partition records by position when they arrive in fewer splits than there are cores.
 
     A landed table stored as a few large row groups scans in a few tasks, which would leave the
-    JSON parse on a handful of cores. Partitioning on (partition, offset) keeps copies of a
+    JSON parse on a handful of cores. Call it on a plain scan, where counting splits is free. Partitioning on (partition, offset) keeps copies of a
     position together, so a later dedupe by position reuses this shuffle. When the scan already
     has at least one split per core, nothing changes.
     """

@@ -150,7 +150,7 @@ def each_writer(output_path: str, state_path: str, size: str = WINDOW, lateness_
             "metrics",
         )
         merged = running_merge(fresh.unionByName(seeds), names).checkpoint(eager=True)
-        emissions = merged.where(F.col("offset").isNotNull()).withColumnsRenamed(
+        emissions = merged.where(F.col("offset").isNotNull() & ~F.col("_copy")).drop("_copy").withColumnsRenamed(
             {"record_ts": "last_record_ts", "arrival": "last_arrival"}
         )
         rows = normalize_samples(emissions.drop(*[f"_has_{n}" for n in names]), reset_ms, formula,
