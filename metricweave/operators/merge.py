@@ -165,7 +165,7 @@ def rekey_windowed(merged: DataFrame) -> DataFrame:
 def split_samples(frags: DataFrame, size: str = WINDOW) -> DataFrame:
     """Samples whose fragments fall in two or more windows, with window and fragment counts."""
     rows = windowed(frags, size).repartition("idContainer", "timestamp")
-    positions = rows.groupBy("idContainer", "timestamp", "window_start", "arrival").agg()
+    positions = rows.select("idContainer", "timestamp", "window_start", "arrival").distinct()
     per_window = positions.groupBy("idContainer", "timestamp", "window_start").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_window.groupBy("idContainer", "timestamp")

@@ -186,3 +186,25 @@ def model_ts(ms):
     from .helpers import ts_ms
 
     return ts_ms(ms)
+
+
+def test_split_samples_counts_windows_and_positions(spark):
+    # made-up fragments: sample (a, 1000) straddles a window boundary and one fragment is redelivered
+    rows = [(0, 0, 59_000, "h", frag("a", 1000, **{CPU: 1})), (0, 0, 59_000, "h", frag("a", 1000, **{CPU: 1})),
+            (0, 1, 61_000, "h", frag("a", 1000, **{MEM: 2})), (0, 2, 62_000, "h", frag("b", 1000, **{CPU: 1}))]
+    got = merge.split_samples(parse.fragments(records(spark, rows))).collect()
+    assert [(r["idContainer"], r["timestamp"], r["windows"], r["fragments"]) for r in got] == [("a", 1000, 2, 2)]
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_split_samples_matches_model(spark, folder, request):
+    data = request.getfixturevalue(folder)
+    frags = model.accepted_fragments(landed_rows(spark, os.path.join(data, "metric_records.parquet")))
+    windows, counts = {}, {}
+    for f in frags:
+        k = (f["idContainer"], f["timestamp"])
+        windows.setdefault(k, set()).add(f["window"])
+        counts[k] = counts.get(k, 0) + 1
+    want = {(k, len(w), counts[k]) for k, w in windows.items() if len(w) >= 2}
+    got = merge.split_samples(parse.fragments(read_table(spark, data, "metric_records"))).collect()
+    assert {((r["idContainer"], r["timestamp"]), r["windows"], r["fragments"]) for r in got} == want
