@@ -26,9 +26,14 @@ def parse_metrics(records: DataFrame) -> DataFrame:
 
 
 def rejected_metric_records(records: DataFrame) -> DataFrame:
-    """One row per distinct position whose fragment is rejected, with the reason."""
-    classified = classify_fragments(distinct_positions(records).select("partition", "offset", "record_ts", "value", "topic"))
-    return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "record_ts", "value", "reason")
+    """One row per distinct position whose fragment is rejected, with the reason.
+
+    Copies classify identically, so records are classified first and only the rejects (a small
+    share) are deduplicated.
+    """
+    classified = classify_fragments(records.select("topic", "partition", "offset", "record_ts", "value"))
+    rejected = classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "record_ts", "value", "reason")
+    return rejected.distinct().drop("topic")
 
 
 def integers(records: DataFrame) -> DataFrame:
@@ -37,17 +42,19 @@ def integers(records: DataFrame) -> DataFrame:
 
 
 def parse_ints(records: DataFrame) -> DataFrame:
-    """One row per distinct position whose value is a 32-bit integer text."""
-    return integers(distinct_positions(records)).select("partition", "offset", "record_ts", "key", "value")
+    """One row per distinct position whose value is a 32-bit integer text (typed before dedupe)."""
+    typed = integers(records).select("topic", "partition", "offset", "record_ts", "key", "value")
+    return typed.distinct().drop("topic")
 
 
 def rejected_int_records(records: DataFrame) -> DataFrame:
-    """One row per distinct position whose value is rejected, with the reason."""
+    """One row per distinct position whose value is rejected, with the reason (rejects deduped)."""
     return (
-        distinct_positions(records)
-        .withColumn("reason", int_reason(F.col("value")))
+        records.withColumn("reason", int_reason(F.col("value")))
         .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "record_ts", "key", "value", "reason")
+        .select("topic", "partition", "offset", "record_ts", "key", "value", "reason")
+        .distinct()
+        .drop("topic")
     )
 
 
@@ -71,7 +78,7 @@ def strict(records: DataFrame) -> DataFrame:
 
 def parse_ints_strict(records: DataFrame) -> DataFrame:
     """parse_ints, except that a single null or invalid value fails the job."""
-    return parse_ints(strict(distinct_positions(records)))
+    return parse_ints(strict(records))
 
 
 def reject_counts(metric_records: DataFrame, counter_records: DataFrame) -> DataFrame:

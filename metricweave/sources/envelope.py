@@ -39,18 +39,24 @@ def distinct_positions(records: DataFrame, *cluster_by: str) -> DataFrame:
     return records.distinct()
 
 
-def with_sequence(records: DataFrame, order: tuple[str, ...] = ARRIVAL, name: str = "seq") -> DataFrame:
+def with_sequence(
+    records: DataFrame, order: tuple[str, ...] = ARRIVAL, name: str = "seq", dedupe: bool = False
+) -> DataFrame:
     """Add a dense 1-based rank in `order`, computed without a single-partition window.
 
     The rows are range-partitioned and sorted on `order`, then checkpointed to the session's
     checkpoint directory so the partition boundaries stay fixed if a task is re-run. Per
     partition row counts (one small row per partition) give each partition its base; the rank
-    is the base plus the row's index inside its partition.
+    is the base plus the row's index inside its partition. With `dedupe`, identical rows are
+    dropped inside the same range partitioning (copies share their order key), at no extra shuffle.
     """
     spark = records.sparkSession
     checkpoint_dir(spark)
     cols = [F.col(c) for c in order]
-    ranged = records.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    ranged = records.repartitionByRange(*cols)
+    if dedupe:
+        ranged = ranged.distinct()
+    ranged = ranged.sortWithinPartitions(*cols).checkpoint(eager=True)
     located = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
@@ -73,7 +79,7 @@ def with_sequence(records: DataFrame, order: tuple[str, ...] = ARRIVAL, name: st
 
 def land_records(records: DataFrame) -> DataFrame:
     """Envelope table: one row per position, as stored, with its global arrival sequence."""
-    return with_sequence(distinct_positions(records.select(*ENVELOPE_COLUMNS)))
+    return with_sequence(records.select(*ENVELOPE_COLUMNS), dedupe=True)
 
 
 def redelivered_positions(records: DataFrame) -> DataFrame:
