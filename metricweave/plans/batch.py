@@ -29,14 +29,17 @@ def _counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics topic as an envelope table: one row per position, with a dense arrival sequence."""
     return envelope.land_records(_metrics(spark, data_dir))
 
 
 def counter_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters topic as an envelope table: one row per position, with a dense arrival sequence."""
     return envelope.land_records(_counters(spark, data_dir))
 
 
 def redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions delivered more than once into either landing table, with their number of copies."""
     both = _metrics(spark, data_dir).select(*envelope.POSITION).unionByName(
         _counters(spark, data_dir).select(*envelope.POSITION)
     )
@@ -44,30 +47,37 @@ def redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted metric fragments, one per position: container id, payload timestamp, typed metrics."""
     return parse.parse_metrics(_metrics(spark, data_dir))
 
 
 def rejected_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metric records the parser rejects, one per position, with the reason."""
     return parse.rejected_metric_records(_metrics(spark, data_dir))
 
 
 def parsed_ints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted integer records, one per position, with the value as INT."""
     return parse.parse_ints(_counters(spark, data_dir))
 
 
 def parsed_ints_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted integer records; a single null or invalid value fails the job."""
     return parse.parse_ints_strict(_counters(spark, data_dir))
 
 
 def rejected_ints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer records the parser rejects, one per position, with the reason."""
     return parse.rejected_int_records(_counters(spark, data_dir))
 
 
 def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected positions per topic and reason, to monitor the input quality of both jobs."""
     return parse.reject_counts(_metrics(spark, data_dir), _counters(spark, data_dir))
 
 
 def skewed_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted fragments whose payload timestamp is more than an hour from their record time."""
     return parse.clock_skew_fragments(_metrics(spark, data_dir))
 
 
@@ -79,34 +89,42 @@ def _frags(spark: SparkSession, data_dir: str, keep=None) -> DataFrame:
 
 
 def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample key (container id, hyphen, payload timestamp) of every accepted fragment."""
     return merge.key_by_sample(parse.parse_metrics(_metrics(spark, data_dir)))
 
 
 def fragment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 60 s tumbling window of record time of every accepted fragment."""
     return merge.tumbling_window(parse.parse_metrics(_metrics(spark, data_dir)))
 
 
 def merged_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fragments merged per sample and 60 s window; the first value given for a name wins."""
     return merge.window_merge(_frags(spark, data_dir)).drop("last_arrival")
 
 
 def merged_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partly merged sample after every accepted fragment, in arrival order."""
     return merge.window_merge_changelog(_frags(spark, data_dir))
 
 
 def rekeyed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged samples keyed by container id with the window dropped: the pairing step's input."""
     return merge.rekey_windowed(merge.window_merge(_frags(spark, data_dir)))
 
 
 def split_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose fragments fell in two or more windows and were therefore never merged."""
     return merge.split_samples(_frags(spark, data_dir, keep=()))
 
 
 def conflicting_fragment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metric names given different values inside one merged sample, with the value kept."""
     return merge.conflicting_fragments(_frags(spark, data_dir))
 
 
 def incomplete_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged samples lacking some of the five metrics the normalized output needs."""
     return merge.incomplete_samples(merge.window_merge(_frags(spark, data_dir, keep=NEEDED_METRICS)))
 
 
@@ -118,6 +136,7 @@ def _known_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def projected_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five known metrics of every merged sample as typed columns."""
     samples = _known_samples(spark, data_dir)
     return project_metrics(
         samples.select("idContainer", "timestamp", "window_start", F.map_from_arrays(
@@ -127,44 +146,54 @@ def projected_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merged sample with the container's previous one, timestamps, CPU usages and dt."""
     return previous_sample(_known_samples(spark, data_dir))
 
 
 def cpu_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The literal CPU figure of every sample pair and its kind (finite, NaN or infinite)."""
     return cpu_usage_percent(previous_sample(_known_samples(spark, data_dir)))
 
 
 def reset_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample pairs that survive the 60 s reset: both samples in the same reset period."""
     return state_reset(_known_samples(spark, data_dir), 60_000)
 
 
 def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship: normalized container metrics (60 s windows, 60 s reset, literal CPU figure)."""
     return norm.normalize_metrics(_metrics(spark, data_dir))
 
 
 def normalized_each(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalization at per-fragment granularity: every fragment re-emits its running merge."""
     return norm.normalize_metrics(_metrics(spark, data_dir), emit="each")
 
 
 def normalized_no_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalization without the periodic state wipe: every sample after a container's first."""
     return norm.normalize_metrics(_metrics(spark, data_dir), reset_ms=None)
 
 
 def normalized_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalization with the corrected CPU rate, 100 * (new - old) / dt in double."""
     return norm.normalize_metrics(_metrics(spark, data_dir), formula="rate")
 
 
 def cpu_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized rows per kind of CPU figure, to watch infinite, NaN and missing figures."""
     rows = norm.normalize_metrics(_metrics(spark, data_dir))
     kind = F.coalesce(figure_kind(F.col("cpuUsagePercent")), F.lit("missing"))
     return rows.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def normalized_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized rows as output records: key container id, value JSON with nulls kept."""
     return encode_normalized(norm.normalize_metrics(_metrics(spark, data_dir)))
 
 
 def saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairing state after a full run: each container's last merged sample."""
     return norm.last_samples(merge.window_merge(_frags(spark, data_dir)))
 
 
@@ -174,11 +203,13 @@ def _new_metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalized_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart: normalize only uncommitted records, continuing from the saved pairing state."""
     state = read_table(spark, data_dir, "sample_state")
     return norm.normalize_metrics(_new_metric_records(spark, data_dir), state=state)
 
 
 def merged_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart: the saved pairing state updated with the new last sample of each container."""
     new_frags = parse.fragments(_new_metric_records(spark, data_dir))
     new_last = norm.last_samples(merge.window_merge(new_frags))
     return norm.merge_state(read_table(spark, data_dir, "sample_state"), new_last)
@@ -188,35 +219,43 @@ def merged_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sums_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per counter key and 60 s tumbling window of record time, as BIGINT."""
     return sums.window_sum(_counters(spark, data_dir))
 
 
 def sums_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running total of its key and window after every accepted record."""
     return sums.window_sum_changelog(_counters(spark, data_dir))
 
 
 def sums_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window totals wrapped into the signed 32-bit range of the original accumulator."""
     return sums.window_sum_wrap32(_counters(spark, data_dir))
 
 
 def strict_sums_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10 s window totals with strict parsing: a single invalid value fails the job."""
     checked = parse.strict(envelope.distinct_positions(_counters(spark, data_dir)))
     return sums.window_sum(checked, "10 seconds")
 
 
 def sum_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window totals as output records: key, and the total as decimal text."""
     return encode_sums(sums.window_sum(_counters(spark, data_dir)))
 
 
 def sums_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window totals rolled up to hourly totals per key."""
     return sums.hourly_rollup(sums.window_sum(_counters(spark, data_dir)))
 
 
 def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum windows that late records updated, with the late count and the full total."""
     return sums.late_window_updates(_counters(spark, data_dir))
 
 
 def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sum sink's changelog read as a table: current total and update count per window."""
     return sums.latest_window_totals(read_table(spark, data_dir, "window_totals"))
 
 
@@ -226,12 +265,14 @@ def _new_counter_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sums_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart: uncommitted records added to the totals already written, changed windows only."""
     new = sums.window_sum(_new_counter_records(spark, data_dir))
     prior = sums.latest_window_totals(read_table(spark, data_dir, "window_totals"))
     return sums.add_to_totals(new, prior)
 
 
 def lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, how far the owning consumer group's current commit trails the data."""
     return offsets.consumer_lag(
         read_table(spark, data_dir, "consumer_offsets"), _metrics(spark, data_dir), _counters(spark, data_dir)
     )
