@@ -4,8 +4,8 @@ The order is (chunk, order) per container, where the chunk is the sample's windo
 `lag` over `partitionBy(container)` would send a busy container's whole history to one task, so
 the lag runs per (container, chunk) instead, and only the first row of each chunk looks up the
 last row of the container's previous non-empty chunk. That lookup runs over one summary row per
-(container, chunk): its size is bounded by the number of windows in the data's time span, not
-by the number of samples.
+(container, chunk): per container its size is bounded by the number of windows in the data's
+time span, not by the number of samples.
 """
 
 from __future__ import annotations
@@ -27,29 +27,35 @@ def pair_with_previous(
 ) -> DataFrame:
     """Add `prev_<c>` for every column in `carry` and `has_prev`; the first row of a key has none.
 
-    The rows feed both sides of the chunk-boundary join, so they are first checkpointed to the
+    The rows are shuffled once, on (key, chunk), for the in-chunk lag. The last row of every
+    chunk comes from a hash aggregation on (key, chunk) that combines map-side, so the boundary
+    lookup shuffles one small row per (key, chunk) and map task, never the rows themselves.
+
+    The rows feed both the lag and that aggregation, so they are first checkpointed to the
     session's checkpoint folder: the input (a JSON parse and a merge, usually) runs once, and a
     lost executor recomputes from the checkpoint instead of from the raw records.
     """
     checkpoint_dir(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
-    whole = F.struct(*[F.col(c) for c in rows.columns])
+    carried = F.struct(*[F.col(c) for c in carry])
     in_chunk = Window.partitionBy(key, chunk).orderBy(order)
-    tagged = rows.select(
-        key,
-        chunk,
-        whole.alias("_row"),
-        F.lag(whole).over(in_chunk).alias("_lag"),
-        F.lead(F.lit(True)).over(in_chunk).isNull().alias("_last_in_chunk"),
-    )
+    tagged = rows.withColumn("_lag", F.lag(carried).over(in_chunk))
+    # the window orders null `order` values first, so the last row is the one with the largest
+    # non-null order, or any row of a chunk whose rows all lack one
+    ordered = F.count(F.col(order)) > 0
+    last_values = [
+        F.when(ordered, F.max_by(F.col(c), F.col(order))).otherwise(F.any_value(F.col(c))).alias(f"_last{i}")
+        for i, c in enumerate(carry)
+    ]
+    last_row = F.struct(*[F.col(f"_last{i}").alias(c) for i, c in enumerate(carry)])
     chunk_order = Window.partitionBy(key).orderBy(chunk)
-    last_of_chunk = tagged.where("_last_in_chunk").select(
-        key, chunk, F.lag(F.col("_row")).over(chunk_order).alias("_prev_chunk_last")
+    last_of_chunk = rows.groupBy(key, chunk).agg(*last_values).select(
+        key, chunk, F.lag(last_row).over(chunk_order).alias("_prev_chunk_last")
     )
     joined = tagged.join(last_of_chunk, [key, chunk], "left")
     prev = F.coalesce(F.col("_lag"), F.col("_prev_chunk_last"))
     return joined.select(
-        *[F.col(f"_row.{c}").alias(c) for c in rows.columns],
+        *rows.columns,
         *[prev[c].alias(f"prev_{c}") for c in carry],
         prev.isNotNull().alias("has_prev"),
     )
