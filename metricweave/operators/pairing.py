@@ -76,6 +76,54 @@ def previous_sample(samples: DataFrame) -> DataFrame:
     )
 
 
+def limit_changes(samples: DataFrame) -> DataFrame:
+    """Sample pairs whose memory or CPU limit changed: the container was resized or rescheduled.
+
+    Pairs follow previous_sample's order, with no reset. A limit counts as changed only when both
+    samples carry it and the values differ; a limit missing on either side is not a change.
+    """
+    limits = ["container_memory_limit", "container_cpu_limit"]
+    paired = pair_with_previous(samples, ["timestamp", *limits]).where("has_prev")
+
+    def changed(c: str):
+        both = F.col(c).isNotNull() & F.col(f"prev_{c}").isNotNull()
+        return both & ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+
+    return paired.where(changed(limits[0]) | changed(limits[1])).select(
+        "idContainer",
+        "timestamp",
+        "window_start",
+        "prev_timestamp",
+        F.col("prev_container_memory_limit").alias("prev_memory_limit"),
+        F.col("container_memory_limit").alias("memory_limit"),
+        F.col("prev_container_cpu_limit").alias("prev_cpu_limit"),
+        F.col("container_cpu_limit").alias("cpu_limit"),
+    )
+
+
+def counter_resets(samples: DataFrame) -> DataFrame:
+    """Sample pairs where cumulative CPU usage fell while the payload time moved forward.
+
+    CPU usage is a cumulative counter, so a drop between a sample and a later one means the
+    counter restarted with the container; the CPU figure of such a pair is meaningless. Pairs
+    with dt <= 0 (split or out-of-order samples) and NaN usages are not counted.
+    """
+    cpu = "container_cpu_usage"
+    paired = pair_with_previous(samples, ["timestamp", cpu]).where("has_prev")
+    dt = F.col("timestamp") - F.col("prev_timestamp")
+    new, old = F.col(cpu), F.col(f"prev_{cpu}")
+    valid = new.isNotNull() & old.isNotNull() & ~F.isnan(new) & ~F.isnan(old)
+    return paired.where(valid & (dt > 0) & (new < old)).select(
+        "idContainer",
+        "timestamp",
+        "window_start",
+        "prev_timestamp",
+        new.alias("cpu_usage"),
+        old.alias("prev_cpu_usage"),
+        dt.alias("dt"),
+    )
+
+
 def same_reset_epoch(paired: DataFrame, period_ms: int | None) -> DataFrame:
     """Keep pairs whose two samples' last record times fall in the same reset period."""
     if period_ms is None:

@@ -10,7 +10,7 @@ from ..functions.cpu import figure_kind
 from ..functions.windows import floor_to
 from ..operators import merge, parse, sums
 from ..operators.encode import encode_normalized, encode_sums
-from ..operators.pairing import cpu_usage_percent, previous_sample, state_reset
+from ..operators.pairing import counter_resets, cpu_usage_percent, limit_changes, previous_sample, state_reset
 from ..operators.project import project_metrics
 from ..sources import envelope, offsets
 from ..sources.tables import read_table
@@ -160,6 +160,16 @@ def reset_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_reset(_known_samples(spark, data_dir), 60_000)
 
 
+def resized_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive samples of a container whose memory or CPU limit differs (a resize)."""
+    return limit_changes(_known_samples(spark, data_dir))
+
+
+def restarted_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive samples where cumulative CPU usage fell as time moved on (a restart)."""
+    return counter_resets(_known_samples(spark, data_dir))
+
+
 def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: normalized container metrics (60 s windows, 60 s reset, literal CPU figure)."""
     return norm.normalize_metrics(_metrics(spark, data_dir))
@@ -302,6 +312,7 @@ def memory_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly dashboard figures per container: samples, mean CPU rate, peak memory percent."""
     rows = norm.normalize_metrics(_metrics(spark, data_dir), formula="rate")
     mem = F.col("memoryUsagePercent")
     return rows.groupBy("idContainer", floor_to(F.col("window_start"), 3600).alias("hour_start")).agg(
