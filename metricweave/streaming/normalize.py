@@ -21,7 +21,7 @@ from ..plans.normalize import OUTPUT, normalize_samples
 from ..session import checkpoint_dir
 from ..sources.envelope import arrival_key
 from ..functions.windows import tumbling
-from .runner import read_batches
+from .runner import VersionPruner, read_batches
 
 MERGED_SCHEMA = (
     "idContainer STRING, timestamp BIGINT, window_start TIMESTAMP, metrics MAP<STRING,FLOAT>, "
@@ -89,10 +89,16 @@ def _state_before(spark: SparkSession, state_path: str, batch_id: int) -> DataFr
 
 
 def pairing_writer(output_path: str, state_path: str, reset_ms: int | None = RESET_MS, formula: str = "literal"):
-    """foreachBatch function: pair a micro-batch of final samples with the saved last samples."""
+    """foreachBatch function: pair a micro-batch of final samples with the saved last samples.
+
+    Each batch writes a new state version; versions no batch can read any more are removed.
+    """
+    pruner: list[VersionPruner] = []
 
     def write(samples: DataFrame, batch_id: int) -> None:
         spark = samples.sparkSession
+        if not pruner:
+            pruner.append(VersionPruner(spark, state_path))
         state = _state_before(spark, state_path, batch_id)
         rows = normalize_samples(samples, reset_ms, formula, state=state).select(*OUTPUT)
         rows.write.mode("overwrite").parquet(os.path.join(output_path, f"batch_id={batch_id}"))
@@ -108,6 +114,7 @@ def pairing_writer(output_path: str, state_path: str, reset_ms: int | None = RES
         merged.select("container_id", "r.timestamp", "r.metrics", "r.record_ts").write.mode("overwrite").parquet(
             os.path.join(state_path, f"batch_id={batch_id}")
         )
+        pruner[0].written(batch_id)
 
     return write
 
@@ -135,9 +142,12 @@ def each_writer(output_path: str, state_path: str, size: str = WINDOW, lateness_
 
     names = list(NEEDED_METRICS)
     open_path, last_path = os.path.join(state_path, "open"), os.path.join(state_path, "last")
+    pruner: list[VersionPruner] = []
 
     def write(frags: DataFrame, batch_id: int) -> None:
         spark = frags.sparkSession
+        if not pruner:
+            pruner.append(VersionPruner(spark, open_path, last_path))
         opened = _latest_version(spark, open_path, OPEN_SCHEMA, batch_id)
         last = _latest_version(spark, last_path, STATE_SCHEMA, batch_id)
         fresh = windowed(frags, size).select("partition", "offset", "record_ts", "arrival", *SAMPLE, "metrics")
@@ -185,6 +195,7 @@ def each_writer(output_path: str, state_path: str, size: str = WINDOW, lateness_
         o.join(n, "container_id", "full").select("container_id", F.coalesce("n", "o").alias("r")).select(
             "container_id", "r.timestamp", "r.metrics", "r.record_ts"
         ).write.mode("overwrite").parquet(os.path.join(last_path, f"batch_id={batch_id}"))
+        pruner[0].written(batch_id)
 
     return write
 

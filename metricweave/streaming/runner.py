@@ -45,6 +45,35 @@ def batch_writer(path: str, partition_by: tuple[str, ...] = ()):
     return write
 
 
+class VersionPruner:
+    """Removes state versions (path/batch_id=N folders) that this writer made and no batch can read.
+
+    Micro-batch N reads the newest version below N and writes version N. Spark commits batch N-1
+    before it starts batch N, and may re-run only the uncommitted batch N, which reads version
+    N-1. So once version N is written, versions up to N-2 are dead. Only versions written by this
+    process are removed: state written by an earlier run is left alone.
+    """
+
+    def __init__(self, spark: SparkSession, *paths: str):
+        self._spark = spark
+        self._paths = paths
+        self._written: list[int] = []
+
+    def written(self, batch_id: int) -> None:
+        self._written.append(batch_id)
+        dead = [b for b in self._written if b <= batch_id - 2]
+        for b in dead:
+            for path in self._paths:
+                self._remove(os.path.join(path, f"batch_id={b}"))
+            self._written.remove(b)
+
+    def _remove(self, folder: str) -> None:
+        jvm = self._spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = hadoop_path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hadoop_path, True)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by `batch_writer`, with their batch_id; empty if nothing was written yet."""
     full = f"{schema}, batch_id INT"
