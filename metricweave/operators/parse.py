@@ -13,11 +13,28 @@ from ..sources.envelope import distinct_positions
 FRAGMENT_COLUMNS = ("partition", "offset", "record_ts", "idContainer", "timestamp", "metrics")
 
 
+def classified_records(records: DataFrame, keep_metrics: tuple[str, ...] | None = None) -> DataFrame:
+    """Every metric record with its parse outcome: `reason` (null when accepted) and typed fields."""
+    return classify_fragments(records.select("topic", "partition", "offset", "record_ts", "value"), keep_metrics)
+
+
+def accepted_of(classified: DataFrame) -> DataFrame:
+    """Accepted fragments of classified records, one per row given (no dedupe)."""
+    return classified.where(F.col("reason").isNull()).drop("reason", "value")
+
+
+def rejected_of(classified: DataFrame) -> DataFrame:
+    """Rejected records of classified records, one per distinct position, with the reason.
+
+    Copies classify identically, so only the rejects (a small share) are deduplicated.
+    """
+    rejected = classified.where(F.col("reason").isNotNull())
+    return rejected.select("topic", "partition", "offset", "record_ts", "value", "reason").distinct().drop("topic")
+
+
 def fragments(records: DataFrame, keep_metrics: tuple[str, ...] | None = None) -> DataFrame:
     """Accepted metric fragments of `records`, one per row given (no dedupe)."""
-    columns = records.select("topic", "partition", "offset", "record_ts", "value")
-    classified = classify_fragments(columns, keep_metrics)
-    return classified.where(F.col("reason").isNull()).drop("reason", "value")
+    return accepted_of(classified_records(records, keep_metrics))
 
 
 def parse_metrics(records: DataFrame) -> DataFrame:
@@ -31,9 +48,7 @@ def rejected_metric_records(records: DataFrame) -> DataFrame:
     Copies classify identically, so records are classified first and only the rejects (a small
     share) are deduplicated.
     """
-    classified = classify_fragments(records.select("topic", "partition", "offset", "record_ts", "value"))
-    rejected = classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "record_ts", "value", "reason")
-    return rejected.distinct().drop("topic")
+    return rejected_of(classified_records(records))
 
 
 def integers(records: DataFrame) -> DataFrame:

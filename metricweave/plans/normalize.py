@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..config import CPU_USAGE, METRIC_COLUMNS, NEEDED_METRICS, RESET_MS, WINDOW
 from ..operators.merge import merge_known, running_known
 from ..operators.pairing import cpu_figure, pair_with_previous, same_reset_epoch
-from ..operators.parse import fragments
+from ..operators.parse import accepted_of, fragments
 from ..operators.project import known_columns
 
 OUTPUT = (
@@ -40,7 +40,11 @@ _CARRY = ["timestamp", CPU_USAGE, "last_record_ts"]
 
 def samples_of(records: DataFrame, window: str = WINDOW, emit: str = "final") -> DataFrame:
     """Merged samples (final) or per-fragment running merges (each), one column per known name."""
-    frags = fragments(records, keep_metrics=NEEDED_METRICS)
+    return samples_of_fragments(fragments(records, keep_metrics=NEEDED_METRICS), window, emit)
+
+
+def samples_of_fragments(frags: DataFrame, window: str = WINDOW, emit: str = "final") -> DataFrame:
+    """samples_of for fragments that are already parsed and accepted."""
     if emit == "final":
         return merge_known(frags, window)
     if emit == "each":
@@ -98,7 +102,30 @@ def normalize_metrics(
 
     With emit="each" the rows also carry the partition and offset of the emitting fragment.
     """
-    samples = samples_of(records, window, emit)
+    return normalize_fragments(fragments(records, keep_metrics=NEEDED_METRICS), window, emit, reset_ms, formula, state)
+
+
+def normalize_classified(
+    classified: DataFrame,
+    window: str = WINDOW,
+    emit: str = "final",
+    reset_ms: int | None = RESET_MS,
+    formula: str = "literal",
+    state: DataFrame | None = None,
+) -> DataFrame:
+    """normalize_metrics over records that were classified once already (see parse.classified_records)."""
+    return normalize_fragments(accepted_of(classified), window, emit, reset_ms, formula, state)
+
+
+def normalize_fragments(
+    frags: DataFrame,
+    window: str = WINDOW,
+    emit: str = "final",
+    reset_ms: int | None = RESET_MS,
+    formula: str = "literal",
+    state: DataFrame | None = None,
+) -> DataFrame:
+    samples = samples_of_fragments(frags, window, emit)
     extra = ("partition", "offset") if emit == "each" else ()
     return normalize_samples(samples, reset_ms, formula, extra, state)
 
