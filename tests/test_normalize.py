@@ -20,7 +20,7 @@ def frag(ident, ts, **metrics):
     return f'{{"idContainer":"{ident}","timestamp":{ts},"metrics":{{{body}}}}}'
 
 
-# Two fragments of one sample, as the reference test sends them.
+# Two made-up fragments of one sample: CPU figures first, then memory figures.
 F1 = [
     (0, 0, 0, "host", '{"idContainer":"id2","timestamp":10000,"metrics":{"container_cpu_limit":1,"container_cpu_usage":1}}'),
     (0, 1, 1, "host", '{"idContainer":"id2","timestamp":10000,"metrics":{"container_memory_limit":1,"container_memory_usage":1,"container_memory_usage_percent":1}}'),
