@@ -124,6 +124,21 @@ def counter_resets(samples: DataFrame) -> DataFrame:
     )
 
 
+def reporting_gaps(samples: DataFrame, gap_ms: int = 300_000) -> DataFrame:
+    """Consecutive samples of a container (previous_sample order) more than `gap_ms` apart in
+    payload time: the container went silent, and no figure spans the gap meaningfully."""
+    paired = pair_with_previous(samples, ["timestamp", "window_start"]).where("has_prev")
+    gap = F.col("timestamp") - F.col("prev_timestamp")
+    return paired.where(gap > gap_ms).select(
+        "idContainer",
+        "timestamp",
+        "window_start",
+        "prev_timestamp",
+        "prev_window_start",
+        gap.alias("gap_ms"),
+    )
+
+
 def same_reset_epoch(paired: DataFrame, period_ms: int | None) -> DataFrame:
     """Keep pairs whose two samples' last record times fall in the same reset period."""
     if period_ms is None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import COUNTERS_TOPIC, METRICS_TOPIC
 from ..functions.integers import int_reason, int_value
 from ..functions.json_fragments import classify_fragments
+from ..functions.windows import floor_to
 from ..sources.envelope import distinct_positions
 
 FRAGMENT_COLUMNS = ("partition", "offset", "record_ts", "idContainer", "timestamp", "metrics")
@@ -112,3 +113,30 @@ def clock_skew_fragments(records: DataFrame, limit_ms: int = 3_600_000) -> DataF
         .where(F.abs(F.col("skew_ms")) > limit_ms)
         .select("partition", "offset", "idContainer", "timestamp", "record_ts", "skew_ms")
     )
+
+
+def ingest_delay_hourly(records: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per hour of record time, how long accepted fragments took from payload time to the topic.
+
+    delay_ms = record time in ms - payload timestamp. Counts and the maximum are exact; the median
+    and 95th percentile are estimates whose rank error is at most 1/accuracy of the hour's count.
+    A timestamp sent in seconds shows up as a huge delay, a clock running ahead as a negative one.
+    """
+    delay = F.unix_millis(F.col("record_ts")) - F.col("timestamp")
+    frags = fragments(distinct_positions(records), keep_metrics=()).select(
+        floor_to(F.col("record_ts"), 3600).alias("hour_start"), delay.alias("delay_ms")
+    )
+    q = F.percentile_approx("delay_ms", [0.5, 0.95], accuracy)
+    return frags.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("fragments"),
+        q.alias("q"),
+        F.min("delay_ms").alias("min_delay_ms"),
+        F.max("delay_ms").alias("max_delay_ms"),
+    ).select(
+        "hour_start",
+        "fragments",
+        F.col("q")[0].alias("p50_delay_ms"),
+        F.col("q")[1].alias("p95_delay_ms"),
+        "min_delay_ms",
+        "max_delay_ms",
+    )

@@ -10,7 +10,14 @@ from ..functions.cpu import figure_kind
 from ..functions.windows import floor_to
 from ..operators import merge, parse, sums
 from ..operators.encode import encode_normalized, encode_sums
-from ..operators.pairing import counter_resets, cpu_usage_percent, limit_changes, previous_sample, state_reset
+from ..operators.pairing import (
+    counter_resets,
+    cpu_usage_percent,
+    limit_changes,
+    previous_sample,
+    reporting_gaps,
+    state_reset,
+)
 from ..operators.project import project_metrics
 from ..sources import envelope, offsets
 from ..sources.tables import read_table
@@ -81,6 +88,11 @@ def skewed_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.clock_skew_fragments(_metrics(spark, data_dir))
 
 
+def ingest_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly delay from payload time to record time of accepted fragments: count, p50, p95, extremes."""
+    return parse.ingest_delay_hourly(_metrics(spark, data_dir))
+
+
 # ---- merge ----------------------------------------------------------------------------------
 
 
@@ -165,6 +177,11 @@ def resized_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     return limit_changes(_known_samples(spark, data_dir))
 
 
+def silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive samples of a container more than five minutes apart in payload time."""
+    return reporting_gaps(_known_samples(spark, data_dir))
+
+
 def restarted_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive samples where cumulative CPU usage fell as time moved on (a restart)."""
     return counter_resets(_known_samples(spark, data_dir))

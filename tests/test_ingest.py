@@ -103,3 +103,37 @@ def test_accepted_plus_rejected_is_all_positions(spark, folder, request):
     df = spark.read.schema("topic string, partition int, offset bigint, record_ts timestamp, key string, value string").parquet(path)
     total = distinct_positions(df).count()
     assert parse.parse_ints(df).count() + parse.rejected_int_records(df).count() == total
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_ingest_delay_matches_model(spark, folder, request):
+    import math
+    from collections import defaultdict
+
+    path = os.path.join(request.getfixturevalue(folder), "metric_records.parquet")
+    delays = defaultdict(list)
+    for f in model.accepted_fragments(landed_rows(spark, path)):
+        delays[f["us"] - f["us"] % 3_600_000_000].append(f["us"] // 1000 - f["timestamp"])
+    df = spark.read.schema("topic string, partition int, offset bigint, record_ts timestamp, key string, value string").parquet(path)
+    got = {int(r["hour_start"].timestamp() * 1_000_000): r for r in parse.ingest_delay_hourly(df).collect()}
+    assert got.keys() == delays.keys()
+    for hour, ds in delays.items():
+        r, ds = got[hour], sorted(ds)
+        assert (r["fragments"], r["min_delay_ms"], r["max_delay_ms"]) == (len(ds), ds[0], ds[-1])
+        for q, v in ((0.5, r["p50_delay_ms"]), (0.95, r["p95_delay_ms"])):
+            ranks = [i + 1 for i, d in enumerate(ds) if d == v]
+            assert ranks and min(abs(k - q * len(ds)) for k in ranks) <= len(ds) / 1000 + 1
+            assert not math.isnan(v)
+
+
+def test_ingest_delay_on_made_up_rows(spark):
+    # made-up fragments: one on time, one 2 s late, one sent in seconds instead of milliseconds, one rejected
+    rows = [
+        (0, 0, 10_000, "h", '{"idContainer":"a","timestamp":10000,"metrics":{}}'),
+        (0, 1, 12_000, "h", '{"idContainer":"a","timestamp":10000,"metrics":{}}'),
+        (0, 1, 12_000, "h", '{"idContainer":"a","timestamp":10000,"metrics":{}}'),
+        (0, 2, 13_000, "h", '{"idContainer":"b","timestamp":13,"metrics":{}}'),
+        (0, 3, 14_000, "h", "{broken"),
+    ]
+    r = parse.ingest_delay_hourly(records(spark, rows)).collect()
+    assert [(x["fragments"], x["min_delay_ms"], x["max_delay_ms"], x["p50_delay_ms"]) for x in r] == [(3, 0, 12_987, 2_000)]

@@ -122,3 +122,24 @@ def test_restarts_match_model(spark, model_samples):
     assert got == want
     assert all(r["cpu_usage"] < r["prev_cpu_usage"] for r in batch.restarted_containers(spark, data).collect())
 
+
+
+def test_reporting_gaps_match_model(spark, model_samples):
+    data, samples = model_samples
+    want = set()
+    for prev, s in ordered_pairs(samples):
+        if s["timestamp"] - prev["timestamp"] > 300_000:
+            want.add((s["idContainer"], s["timestamp"], s["window"], s["timestamp"] - prev["timestamp"]))
+    got = {(r["idContainer"], r["timestamp"], us(r["window_start"]), r["gap_ms"])
+           for r in batch.silent_periods(spark, data).collect()}
+    assert got == want
+
+
+def test_reporting_gaps_on_hand_built_rows(spark):
+    from metricweave.operators.pairing import reporting_gaps
+
+    # made-up samples of one container: 1 min apart, then silent for 10 min, then an older sample
+    rows = [(0, 0, 60_000, "h", frag("a", 60_000, "")), (0, 1, 120_000, "h", frag("a", 120_000, "")),
+            (0, 2, 720_000, "h", frag("a", 720_000, "")), (0, 3, 780_000, "h", frag("a", 100_000, ""))]
+    got = [(r["prev_timestamp"], r["timestamp"], r["gap_ms"]) for r in reporting_gaps(norm.samples_of(records(spark, rows))).collect()]
+    assert got == [(120_000, 720_000, 600_000)]
