@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_LATENESS, NEEDED_METRICS, RESET_MS, WINDOW
+from ..operators.encode import encode_normalized
 from ..operators.merge import SAMPLE, first_wins_fold
 from ..operators.parse import classify_fragments
 from ..plans.normalize import OUTPUT, normalize_samples
@@ -88,10 +89,13 @@ def _state_before(spark: SparkSession, state_path: str, batch_id: int) -> DataFr
     return versions.where(F.col("batch_id") == latest).drop("batch_id")
 
 
-def pairing_writer(output_path: str, state_path: str, reset_ms: int | None = RESET_MS, formula: str = "literal"):
+def pairing_writer(output_path: str, state_path: str, reset_ms: int | None = RESET_MS, formula: str = "literal",
+                   records_path: str | None = None):
     """foreachBatch function: pair a micro-batch of final samples with the saved last samples.
 
     Each batch writes a new state version; versions no batch can read any more are removed.
+    With `records_path`, the normalized rows are also written there as output records (key
+    container id, value JSON with nulls kept), under the same batch id.
     """
     pruner: list[VersionPruner] = []
 
@@ -102,6 +106,9 @@ def pairing_writer(output_path: str, state_path: str, reset_ms: int | None = RES
         state = _state_before(spark, state_path, batch_id)
         rows = normalize_samples(samples, reset_ms, formula, state=state).select(*OUTPUT)
         rows.write.mode("overwrite").parquet(os.path.join(output_path, f"batch_id={batch_id}"))
+        if records_path is not None:
+            written = spark.read.schema(NORMALIZED_SCHEMA).parquet(os.path.join(output_path, f"batch_id={batch_id}"))
+            encode_normalized(written).write.mode("overwrite").parquet(os.path.join(records_path, f"batch_id={batch_id}"))
         names = F.array(*[F.lit(n) for n in NEEDED_METRICS])
         present = F.map_from_arrays(names, F.array(*[F.col(n) for n in NEEDED_METRICS]))
         last = F.max_by(F.struct("timestamp", present.alias("metrics"), "last_record_ts"), F.struct("window_start", "last_arrival"))

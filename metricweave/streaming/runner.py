@@ -28,19 +28,25 @@ def run_until_idle(query: StreamingQuery, timeout_s: int = 1800) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def batch_writer(path: str, partition_by: tuple[str, ...] = ()):
+def batch_writer(path: str, partition_by: tuple[str, ...] = (), records_path: str | None = None, encode=None):
     """foreachBatch function writing each micro-batch under batch_id=N, replacing a replayed batch.
 
     A micro-batch that is re-run after a failure overwrites its own folder, so every row is
-    written exactly once however often the batch runs.
+    written exactly once however often the batch runs. With `records_path`, the batch is also
+    written as output records (`encode(batch)`, key and value) under the same batch id.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if records_path is not None:
+            batch = batch.persist()
         (
             batch.write.mode("overwrite")
             .partitionBy(*partition_by)
             .parquet(os.path.join(path, f"batch_id={batch_id}"))
         )
+        if records_path is not None:
+            encode(batch).write.mode("overwrite").parquet(os.path.join(records_path, f"batch_id={batch_id}"))
+            batch.unpersist()
 
     return write
 
