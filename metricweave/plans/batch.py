@@ -276,6 +276,11 @@ def sums_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return sums.hourly_rollup(sums.window_sum(_counters(spark, data_dir)))
 
 
+def top_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten counters with the largest totals in every hour, for dashboards."""
+    return sums.top_keys_per_hour(sums.hourly_rollup(sums.window_sum(_counters(spark, data_dir))))
+
+
 def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum windows that late records updated, with the late count and the full total."""
     return sums.late_window_updates(_counters(spark, data_dir))

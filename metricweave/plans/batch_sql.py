@@ -55,6 +55,14 @@ HOURLY_SUMS = f"""
   FROM ({WINDOW_SUMS}) s GROUP BY 1, 2
 """
 
+TOP_COUNTERS_HOURLY = f"""
+  SELECT hour_start, rank, key, total FROM (
+    SELECT hour_start, key, total,
+           ROW_NUMBER() OVER (PARTITION BY hour_start ORDER BY total DESC, key ASC) AS rank
+    FROM ({HOURLY_SUMS}) h
+  ) r WHERE rank <= 10
+"""
+
 LATEST_WINDOW_TOTALS = """
   SELECT key, window_start, arg_max(window_end, (emitted_at, total)) AS window_end,
          arg_max(total, (emitted_at, total)) AS total, COUNT(*) AS updates

@@ -43,6 +43,7 @@ CASES = [
     ("window_sum_changelog", batch.sums_changelog, batch_sql.WINDOW_SUM_CHANGELOG),
     ("encode_sum_records", batch.sum_records, batch_sql.SUM_RECORDS),
     ("window_sum_hourly", batch.sums_hourly, batch_sql.HOURLY_SUMS),
+    ("top_counters_hourly", batch.top_counters, batch_sql.TOP_COUNTERS_HOURLY),
     ("latest_window_totals", batch.current_totals, batch_sql.LATEST_WINDOW_TOTALS),
     ("window_sum_resume", batch.sums_resumed, batch_sql.RESUMED_WINDOW_SUMS),
     ("consumer_lag", batch.lag_report, batch_sql.CONSUMER_LAG),
@@ -98,3 +99,19 @@ def test_sequence_is_dense_and_ordered(spark, sf0001):
     rows = env.select("record_ts", "partition", "offset", "seq").collect()
     ordered = sorted(rows, key=lambda r: (r["record_ts"], r["partition"], r["offset"]))
     assert [r["seq"] for r in ordered] == list(range(1, len(rows) + 1))
+
+
+def test_top_keys_two_stages_equal_one_ranking(spark):
+    import datetime as dt
+
+    hours = [dt.datetime(2026, 3, 2, h, tzinfo=dt.timezone.utc) for h in (0, 1)]
+    # made-up hourly totals: many keys per bucket, ties on the total, negative totals, one tiny hour
+    rows = [(hours[0], f"k{i:02d}", (i * 7) % 5 - 1) for i in range(40)] + [(hours[1], "only", 3)]
+    hourly = spark.createDataFrame(rows, "hour_start timestamp, key string, total bigint")
+    got = [(r["hour_start"], r["rank"], r["key"], r["total"])
+           for r in sums.top_keys_per_hour(hourly, k=3, buckets=4).orderBy("hour_start", "rank").collect()]
+    want = []
+    for h in hours:
+        ranked = sorted(((t, k) for hh, k, t in rows if hh == h), key=lambda x: (-x[0], x[1]))[:3]
+        want += [(h, i + 1, k, t) for i, (t, k) in enumerate(ranked)]
+    assert [(g[0].timestamp(), *g[1:]) for g in got] == [(w[0].timestamp(), *w[1:]) for w in want]
