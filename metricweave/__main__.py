@@ -1,4 +1,4 @@
-"""Command line for the jobs, for `spark-submit -m metricweave` or `python -m metricweave`.
+"""Command line for the jobs: `python -m metricweave <job> ...`, or `main()` from a spark-submit launcher.
 
     normalize        full run of the metric normalizer (output records, quarantine, pairing state)
     sum              full run of the counter summer (output records, quarantine)
