@@ -59,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--source", required=True, help="landing folder of parquet record files")
         stream.add_argument("--root", required=True, help="folder for the sinks and checkpoints")
         stream.add_argument("--lateness", default=DEFAULT_LATENESS)
+        stream.add_argument("--every", help="keep running with this trigger interval, such as '1 minute'; "
+                                            "without it the stream drains the available input and stops")
         if name == "sum-stream":
             stream.add_argument("--mode", choices=("update", "append"), default="update")
     return parser
@@ -83,9 +85,11 @@ def main(argv: list[str] | None = None) -> None:
         paths = jobs.Paths(output=args.output, quarantine=args.quarantine, totals=args.totals)
         jobs.resume_summer(spark, args.records, args.offsets, paths)
     elif args.job == "normalize-stream":
-        streams.run_normalizer_stream(spark, args.source, args.root, args.lateness)
+        streams.run_normalizer_stream(spark, args.source, args.root, args.lateness, every=args.every)
     elif args.job == "sum-stream":
-        streams.run_summer_stream(spark, args.source, args.root, args.mode, args.lateness)
+        streams.run_summer_stream(spark, args.source, args.root, args.mode, args.lateness, every=args.every)
+    if getattr(args, "every", None):
+        spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":
