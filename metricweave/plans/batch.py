@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import COUNTERS_TOPIC, HOUR, METRICS_TOPIC, NEEDED_METRICS, NORMALIZER_GROUP, SUMMER_GROUP
+from ..config import COUNTERS_TOPIC, METRICS_TOPIC, NEEDED_METRICS, NORMALIZER_GROUP, SUMMER_GROUP
 from ..functions.cpu import figure_kind
 from ..functions.windows import floor_to
 from ..operators import merge, parse, sums

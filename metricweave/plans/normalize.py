@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import CPU_USAGE, METRIC_COLUMNS, NEEDED_METRICS, RESET_MS, WINDOW
+from ..config import CPU_USAGE, NEEDED_METRICS, RESET_MS, WINDOW
 from ..operators.merge import merge_known, running_known
 from ..operators.pairing import cpu_figure, pair_with_previous, same_reset_epoch
 from ..operators.parse import accepted_of, fragments

@@ -19,7 +19,6 @@ from ..operators.encode import encode_normalized
 from ..operators.merge import SAMPLE, first_wins_fold
 from ..operators.parse import classify_fragments
 from ..plans.normalize import OUTPUT, normalize_samples
-from ..session import checkpoint_dir
 from ..sources.envelope import arrival_key
 from ..functions.windows import tumbling
 from .runner import VersionPruner, read_batches

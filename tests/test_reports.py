@@ -5,7 +5,6 @@ import os
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from metricweave.plans import batch
 
