@@ -36,8 +36,11 @@ def _counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics topic as an envelope table: one row per position, with a dense arrival sequence."""
-    return envelope.land_records(_metrics(spark, data_dir))
+    """Metrics topic as an envelope table: one row per position, with a dense arrival sequence.
+
+    The range partitioning of the sequence spreads the records itself, so the scan is not spread.
+    """
+    return envelope.land_records(read_table(spark, data_dir, "metric_records"))
 
 
 def counter_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
