@@ -41,7 +41,7 @@ FAMILY = 50
 
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles; a shorter text is one shingle, one without words none."""
-    words = word_hashes((text or "").encode().lower().split())
+    words = word_hashes((text or "").encode(), fold_case=True)
     return np.unique(window_hashes(words, min(SHINGLE, len(words)))) if len(words) else words
 
 

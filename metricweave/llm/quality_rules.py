@@ -70,7 +70,7 @@ def repeated_words(hashes: np.ndarray, size: int = WINDOW) -> int:
 def measure(text: str) -> tuple[int, ...]:
     """The measurements of one text, in the order of MEASURES."""
     data = text.encode()
-    words = data.split()
+    words = word_hashes(data)
     lines = [line for line in data.split(b"\n") if line and not line.isspace()]
     kinds = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     characters = len(text) - int(kinds[9:14].sum() + kinds[32])
@@ -81,7 +81,7 @@ def measure(text: str) -> tuple[int, ...]:
         characters,
         int(kinds[list(SYMBOLS.encode())].sum()),
         len(lines) - len(set(lines)),
-        repeated_words(word_hashes(words)) if len(words) > WINDOW else 0,
+        repeated_words(words) if len(words) > WINDOW else 0,
         len(lines),
         upper + lower + wide,
         upper,

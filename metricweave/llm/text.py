@@ -6,7 +6,9 @@ text at exactly these.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -48,13 +50,6 @@ def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
     return to_arrow_schema(spark.createDataFrame([], schema).schema)
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of every word, the same in every process and run."""
-    from xxhash import xxh3_64_intdigest
-
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all bits depend on all bits (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -62,6 +57,47 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Bytes of text that are hashed at once; longer texts are cut between words.
+HASHED_BYTES = 1 << 20
+BETWEEN_WORDS = re.compile(rb"[\x20\x09-\x0D]")
+BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: A fixed random number for every byte, and an odd base with its inverse modulo 2**64.
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+FOLDED_CODES = BYTE_CODES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
+BASE = 0x2545F4914F6CDD1B
+
+
+@lru_cache(2)
+def powers(base: int, bits: int) -> np.ndarray:
+    """base**i modulo 2**64 for i below 2**bits."""
+    found = np.ones(1, np.uint64)
+    for i in range(bits):
+        found = np.concatenate([found, found * np.uint64(pow(base, 1 << i, 1 << 64))])
+    return found
+
+
+def word_hashes(data: bytes, fold_case: bool = False) -> np.ndarray:
+    """A 64-bit hash of every word of a UTF-8 text, the same in every process; A-Z may count as a-z.
+
+    A word's hash is a polynomial of its bytes, taken from running sums over the whole text.
+    """
+    if len(data) > HASHED_BYTES and (cut := BETWEEN_WORDS.search(data, HASHED_BYTES)):
+        parts, at = [], 0
+        while cut:
+            parts.append(word_hashes(data[at : cut.start()], fold_case))
+            at = cut.end()
+            cut = BETWEEN_WORDS.search(data, at + HASHED_BYTES)
+        return np.concatenate([*parts, word_hashes(data[at:], fold_case)])
+    codes = np.frombuffer(data, np.uint8)
+    inside = np.zeros(len(codes) + 2, bool)
+    inside[1:-1] = ~BLANK[codes]
+    start, end = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
+    bits = max(len(codes), 1 << 16).bit_length()
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((FOLDED_CODES if fold_case else BYTE_CODES)[codes] * powers(BASE, bits)[: len(codes)], out=total[1:])
+    return mix((total[end] - total[start]) * powers(pow(BASE, -1, 1 << 64), bits)[start])
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Order-dependent hash of every window of `size` consecutive word hashes."""
     n = len(hashes) - size + 1
