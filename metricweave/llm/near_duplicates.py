@@ -5,11 +5,9 @@ there are. SuperMinHash gives every shingle one rank per signature place, no two
 which makes signatures vary less than with independent hashes; later ranks are larger, so hashing
 stops as soon as no place can still fall. Nodes that agree on a whole band of places meet in a bucket.
 
-Small buckets are compared pair by pair. In large ones everyone is compared with a central member
-instead. By the triangle inequality of the Jaccard distance, members close to the centre can only be
-linked within the centre's family, so they leave the bucket; what is left chooses a new centre, until
-it is small. Families are then compared block by block, and each block reports only the links that
-hold its groups together. All links are confirmed on full sets.
+Small buckets are compared pair by pair. Large ones, and those that share members with them, make
+up a family, whose members are compared block by block; each block reports only the links that hold
+its groups together. All links are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -35,8 +33,6 @@ BANDS, ROWS = 21, 6
 SMALL = 12
 #: Members of a family that are compared with each other at once.
 BLOCK = 1024
-#: Similarity to the centre, in percent, that joins its family.
-FAMILY = 50
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -79,41 +75,23 @@ def sketches(docs: DataFrame) -> DataFrame:
     return map_rows(docs.select("doc_id", "text"), rows, f"doc_id {kind}, n_shingles long, node binary, bands array<long>")
 
 
-def compared(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
-    """The distinct pairs (a, b) that reach a similarity of `least` percent, with it, on full sets."""
+def small_bucket_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Linked pairs (a, b) from comparing all members (key, node) of each bucket, on full sets."""
+    groups = members.groupBy("key").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
+    pairs = groups.select(F.posexplode("nodes").alias("i", "a"), "nodes").select("a", F.explode(F.slice("nodes", F.col("i") + 2, F.lit(SMALL))).alias("b"))
     side = lambda n: sets.select(F.col("node").alias(n), F.col("elements").alias(f"{n}_set"))
-    both = pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
+    both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
     shared = both.select("a", "b", F.size(F.array_intersect("a_set", "b_set")).alias("n"), (F.size("a_set") + F.size("b_set")).alias("sizes"))
-    return shared.select("a", "b", (100 * F.col("n") / (F.col("sizes") - F.col("n"))).alias("percent"), (100 * F.col("n") >= least * (F.col("sizes") - F.col("n"))).alias("near")).where("near").drop("near")
-
-
-def bucket_links(members: DataFrame, sets: DataFrame, percent: int) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Links found in buckets (key, node), and the pairs that tie members of large buckets to families."""
-    links, ties = [], []
-    inner = FAMILY + 100 - percent  # from here on, all that a member can be linked with is in the family
-    while True:
-        sizes = members.groupBy(F.col("key").alias("of")).agg(F.count("*").alias("size")).where("size > 1")
-        members = reliable(members.join(sizes, F.col("key") == F.col("of")).drop("of"))
-        small, large = members.where(F.col("size") <= SMALL), members.where(F.col("size") > SMALL)
-        groups = small.groupBy("key").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
-        pairs = groups.select(F.posexplode("nodes").alias("i", "a"), "nodes").select("a", F.explode(F.slice("nodes", F.col("i") + 2, F.lit(SMALL))).alias("b"))
-        links.append(reliable(compared(pairs, sets, percent)))
-        if large.isEmpty():
-            return links, ties
-        # central members share the most buckets with others
-        shared = large.groupBy(F.col("node").alias("member")).agg(F.sum("size").alias("shared"))
-        large = large.drop("size").join(shared, F.col("node") == F.col("member")).drop("member")
-        centres = large.groupBy(F.col("key").alias("of")).agg(F.max(F.struct("shared", "node")).alias("centre")).select("of", F.col("centre.node").alias("centre"))
-        large = reliable(large.join(centres, F.col("key") == F.col("of")).where("node <> centre").select("key", "node", "centre"))
-        near = reliable(compared(large.select(F.col("node").alias("a"), F.col("centre").alias("b")), sets, FAMILY))
-        links.append(near.where(F.col("percent") >= percent))
-        ties.append(near)
-        settled = near.where(F.col("percent") >= inner)
-        members = large.join(settled, (F.col("node") == F.col("a")) & (F.col("centre") == F.col("b")), "left_anti").select("key", "node")
-
-
-def family_links(ties: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that hold together the groups within each family, from comparing all its blocks."""
+    return shared.where(100 * F.col("n") >= percent * (F.col("sizes") - F.col("n"))).select("a", "b")
+
+
+def family_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that hold together the groups among the members (key, node) of large buckets.
+
+    Buckets with common members are one family; all its blocks are compared with each other.
+    """
+    first = members.groupBy(F.col("key").alias("of")).agg(F.min("node").alias("b"))
+    ties = members.join(first, F.col("key") == F.col("of")).select(F.col("node").alias("a"), "b")
     families = reliable(connected_components(ties))
     blocks = families.groupBy(F.col("root").alias("of")).agg((F.count("*") / BLOCK + 1).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -170,8 +148,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     seen = reliable(sketches(docs))
     nodes = seen.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     members = reliable(nodes.select("node", F.explode("first.bands").alias("key")))
-    shared = members.groupBy(F.col("key").alias("of")).count().where("count > 1").select("of")
-    members = reliable(members.join(shared, F.col("key") == F.col("of")).select("key", "node"))
+    sizes = members.groupBy(F.col("key").alias("of")).agg(F.count("*").alias("size")).where("size > 1")
+    members = reliable(members.join(sizes, F.col("key") == F.col("of")).select("key", "node", "size"))
 
     # full sets, of the documents that share a bucket only
     wanted = members.select("node").distinct().join(seen.groupBy("node").agg(F.min("doc_id").alias("id")), "node")
@@ -186,10 +164,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 yield node, own.view(np.int64)
 
     sets = reliable(map_rows(texts, elements, "node binary, elements array<long>", 500).dropDuplicates(["node"]))
-    links, ties = bucket_links(members, sets, percent)
-    if ties:
-        links.append(family_links(union(ties), sets, percent))
-    roots = connected_components(union(links))
+    links = small_bucket_links(members.where(F.col("size") <= SMALL), sets, percent)
+    links = links.union(family_links(members.where(F.col("size") > SMALL), sets, percent))
+    roots = connected_components(links)
 
     grouped = seen.drop("bands").join(roots.withColumnRenamed("node", "known"), F.col("node") == F.col("known"), "left")
     grouped = grouped.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
@@ -202,13 +179,6 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
-def union(parts: list[DataFrame]) -> DataFrame:
-    whole = parts[0].select("a", "b")
-    for part in parts[1:]:
-        whole = whole.union(part.select("a", "b"))
-    return whole
-
-
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """docs with one document of each group, the one with the smallest doc_id; rows that repeat it go too."""
     group, own = unused(docs, "kept_id"), docs.columns
