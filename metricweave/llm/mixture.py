@@ -86,7 +86,7 @@ def place(docs: DataFrame, seed: int) -> Column:
 def plan_table(docs: DataFrame, plans: list[SourcePlan]) -> DataFrame:
     rows = [(p.source, p.size, p.target, p.blocks, p.rounds, p.rest, p.cut_block, p.cut_place, p.cut_words, max(p.drawn, 1), p.step, p.bounds) for p in plans]
     names = "mixed_source string, source_size long, target double, blocks long, rounds long, rest long, cut_block long, cut_place long, cut_words long, drawn long, step long, bounds array<long>"
-    return docs.sparkSession.createDataFrame(rows, names)
+    return F.broadcast(docs.sparkSession.createDataFrame(rows, names))  # a row per source, all from the driver
 
 
 def plan_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = SEED) -> list[SourcePlan]:
@@ -124,7 +124,7 @@ def planned(docs: DataFrame, plans: list[SourcePlan], seed: int, mix: str = "mix
     """docs and a struct column: the source's plan, the document's size, place and block, and its words in the last round."""
     plan, source = plan_table(docs, plans), unused(docs, "mixed_source")
     plan = plan.select(F.col("mixed_source").alias(source), F.struct(*plan.columns[1:]).alias(mix))
-    joined = docs.join(plan, F.col("source").eqNullSafe(F.col(source))).drop(source)
+    joined = docs.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col(source))).drop(source)
     m = lambda c: F.col(f"{mix}.{c}")
     size, at = word_count("text"), place(docs, seed)
     joined = joined.withColumn(mix, F.struct(f"{mix}.*", size.alias("size"), at.alias("place"), F.pmod(at, m("blocks")).alias("block")))
