@@ -50,8 +50,8 @@ def counter_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions delivered more than once into either landing table, with their number of copies."""
-    both = _metrics(spark, data_dir).select(*envelope.POSITION).unionByName(
-        _counters(spark, data_dir).select(*envelope.POSITION)
+    both = read_table(spark, data_dir, "metric_records").select(*envelope.POSITION).unionByName(
+        read_table(spark, data_dir, "counter_records").select(*envelope.POSITION)
     )
     return envelope.redelivered_positions(both)
 
@@ -309,7 +309,7 @@ def sums_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition, how far the owning consumer group's current commit trails the data."""
     return offsets.consumer_lag(
-        read_table(spark, data_dir, "consumer_offsets"), _metrics(spark, data_dir), _counters(spark, data_dir)
+        *(read_table(spark, data_dir, name) for name in ("consumer_offsets", "metric_records", "counter_records"))
     )
 
 

@@ -18,9 +18,9 @@ def workspace(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex}")
 
 
-def run_until_idle(query: StreamingQuery, timeout_s: int = 1800) -> None:
-    """Wait for an available-now query to drain its input; fail if it errored or stalled."""
-    finished = query.awaitTermination(timeout_s)
+def run_until_idle(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an available-now query to drain its input; fail if it errored, or after timeout_s if given."""
+    finished = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination() is None
     if not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s} s")
