@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
         resume.add_argument("--offsets", required=True, help="consumer commit log; new commits are appended")
         resume.add_argument("--output", required=True)
         resume.add_argument("--quarantine", required=True)
+        resume.add_argument("--window", default=WINDOW, help="that of the run it continues")
         if name == "resume-normalize":
             resume.add_argument("--state", required=True)
             resume.add_argument("--reset-ms", type=int, default=RESET_MS, help="0 disables the reset")
@@ -80,10 +81,10 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_summer(spark, args.records, jobs.Paths(output=args.output, quarantine=args.quarantine), args.window)
     elif args.job == "resume-normalize":
         paths = jobs.Paths(output=args.output, quarantine=args.quarantine, state=args.state)
-        jobs.resume_normalizer(spark, args.records, args.offsets, paths, reset, args.formula)
+        jobs.resume_normalizer(spark, args.records, args.offsets, paths, reset, args.formula, args.window)
     elif args.job == "resume-sum":
         paths = jobs.Paths(output=args.output, quarantine=args.quarantine, totals=args.totals)
-        jobs.resume_summer(spark, args.records, args.offsets, paths)
+        jobs.resume_summer(spark, args.records, args.offsets, paths, args.window)
     elif args.job == "normalize-stream":
         streams.run_normalizer_stream(spark, args.source, args.root, args.lateness, every=args.every)
     elif args.job == "sum-stream":
