@@ -4,10 +4,11 @@ A fragment is `{"idContainer": .., "timestamp": .., "metrics": {name: number}}`.
 when it is standard JSON (double quotes, no bare NaN or Infinity) starting with one object, any
 trailing text ignored, with only those three top-level names:
 
-* idContainer: a string (kept exactly) or a number (taken as its text);
+* idContainer: a string (kept exactly) or a number (taken as its text, `7.0` and `7` differ);
 * timestamp: a number or numeric string, truncated toward zero to BIGINT;
 * metrics: absent (empty map) or an object of numbers, numeric strings or nulls, cast to FLOAT;
-  a repeated name keeps its last value.
+  a numeric string is one that the cast reads, `12.5f` and `0x1p3` included; a number too large
+  for FLOAT is infinite; a repeated name keeps its last value.
 
 Everything else is rejected with the first reason that applies: missing_value (null record or the
 text null), malformed, unknown_field, missing_value (id or timestamp missing or null, metrics
@@ -42,6 +43,42 @@ def _numeric_or_text(type_col: str) -> Column:
     return F.expr(_NUMERIC_OR_TEXT.format(t=type_col))
 
 
+#: JSON white space.
+_BLANK = " \t\n\r"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NESTED = rf'\{{(?:[^{{}}"]++|{_STRING})*+\}}'
+_MEMBERS = rf'(?s)^(?:[^}}"]++|{_STRING})*+'
+_ID_NUMBER = r'(?s).*"idContainer"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
+def _number_as_written(value: Column) -> Column:
+    """The source text of a numeric idContainer: parsing it would turn 1.50 into 1.5.
+
+    Nested objects and anything after the first object are cut away before the name is looked up.
+    """
+    flat = F.regexp_replace(F.regexp_replace(value, r"^\s*\{", ""), F.lit(_NESTED), F.lit("0"))
+    return F.regexp_extract(F.regexp_extract(flat, _MEMBERS, 0), _ID_NUMBER, 1)
+
+
+def _truncated(variant: str, kind: str) -> Column:
+    """A JSON number or numeric string truncated toward zero to BIGINT; null if it is neither or too large.
+
+    Plain decimals lose their fraction as text, because a cast to a decimal type would round it.
+    """
+    text = F.expr(f"try_variant_get({variant}, '$', 'string')")
+    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)\.[0-9]*$", 1)
+    return (
+        F.when(F.col(kind) == "BIGINT", F.expr(f"try_variant_get({variant}, '$', 'bigint')"))
+        .when(whole != "", whole.try_cast("bigint"))
+        .otherwise(F.expr(f"try_cast(try_variant_get({variant}, '$', 'decimal(38,18)') AS BIGINT)"))
+    )
+
+
+def _as_float(text: Column) -> Column:
+    """A metric's text as FLOAT; the JSON reader hands over numbers beyond DOUBLE as a quoted Infinity."""
+    return F.when(text == '"Infinity"', F.lit("Infinity")).when(text == '"-Infinity"', F.lit("-Infinity")).otherwise(text).try_cast("float")
+
+
 def last_wins(metrics: Column) -> Column:
     """Drop earlier entries of a repeated key, keeping the last one (maps from JSON may repeat keys)."""
     keys = F.map_keys(metrics)
@@ -79,10 +116,10 @@ def classify_fragments(records: DataFrame, keep_metrics: tuple[str, ...] | None
             & (F.col("_p._corrupt").isNull() | reparsed["_corrupt"].isNull()),
         }
     )
-    ts_long = F.expr("try_cast(try_variant_get(_p.timestamp, '$', 'decimal(38,18)') AS BIGINT)")
+    ts_long = _truncated("_p.timestamp", "_tst")
     metrics_text = F.col("_p.metrics")
     bad_metric_value = F.exists(
-        F.map_values(metrics_text), lambda v: v.isNotNull() & v.try_cast("float").isNull()
+        F.map_values(metrics_text), lambda v: v.isNotNull() & _as_float(v).isNull()
     )
     unknown_field = F.exists(F.col("_k"), lambda k: ~k.isin(*FIELDS))
     id_missing = F.col("_p.idContainer").isNull() | F.expr("is_variant_null(_p.idContainer)")
@@ -98,7 +135,7 @@ def classify_fragments(records: DataFrame, keep_metrics: tuple[str, ...] | None
         | bad_metric_value
     )
     reason = (
-        F.when(F.col("value").isNull() | (F.trim(F.col("value")) == "null"), "missing_value")
+        F.when(F.col("value").isNull() | (F.trim(F.col("value"), F.lit(_BLANK)) == "null"), "missing_value")
         .when(~F.col("_syntax_ok"), "malformed")
         .when(unknown_field, "unknown_field")
         .when(id_missing | ts_missing | metrics_null, "missing_value")
@@ -106,12 +143,12 @@ def classify_fragments(records: DataFrame, keep_metrics: tuple[str, ...] | None
     )
     id_text = F.when(
         F.col("_idt") == "STRING", F.expr("variant_get(_p.idContainer, '$', 'string')")
-    ).otherwise(F.expr("cast(_p.idContainer AS STRING)"))
+    ).otherwise(_number_as_written(F.col("value")))
     metrics_typed = metrics_text
     if keep_metrics is not None:
         names = list(keep_metrics)
         metrics_typed = F.map_filter(metrics_typed, lambda k, v: k.isin(*names))
-    metrics_typed = F.transform_values(metrics_typed, lambda k, v: v.try_cast("float"))
+    metrics_typed = F.transform_values(metrics_typed, lambda k, v: _as_float(v))
     empty = F.create_map().cast("map<string,float>")
     return (
         typed.withColumns(

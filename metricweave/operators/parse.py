@@ -9,7 +9,7 @@ from ..config import COUNTERS_TOPIC, METRICS_TOPIC
 from ..functions.integers import int_reason, int_value
 from ..functions.json_fragments import classify_fragments
 from ..functions.windows import floor_to
-from ..sources.envelope import distinct_positions
+from ..sources.envelope import POSITION
 
 FRAGMENT_COLUMNS = ("partition", "offset", "record_ts", "idContainer", "timestamp", "metrics")
 
@@ -39,8 +39,11 @@ def fragments(records: DataFrame, keep_metrics: tuple[str, ...] | None = None) -
 
 
 def parse_metrics(records: DataFrame) -> DataFrame:
-    """One row per distinct position whose JSON fragment is accepted."""
-    return fragments(distinct_positions(records)).select(*FRAGMENT_COLUMNS)
+    """One row per distinct position whose JSON fragment is accepted.
+
+    Copies parse identically, so the raw text is parsed first and never shuffled.
+    """
+    return fragments(records).dropDuplicates([*POSITION]).select(*FRAGMENT_COLUMNS)
 
 
 def rejected_metric_records(records: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def ingest_delay_hourly(records: DataFrame, accuracy: int = 1000) -> DataFrame:
     A timestamp sent in seconds shows up as a huge delay, a clock running ahead as a negative one.
     """
     delay = F.unix_millis(F.col("record_ts")) - F.col("timestamp")
-    frags = fragments(distinct_positions(records), keep_metrics=()).select(
+    frags = parse_metrics(records).select(
         floor_to(F.col("record_ts"), 3600).alias("hour_start"), delay.alias("delay_ms")
     )
     q = F.percentile_approx("delay_ms", [0.5, 0.95], accuracy)

@@ -35,6 +35,8 @@ def _no_constants(name):
 
 def _float_text(s: str):
     t = s.strip()
+    if re.match(r"^[+-]?0x[0-9a-f.]+p[+-]?[0-9]+$", t, re.IGNORECASE):
+        return float.fromhex(t)
     if not _FLOAT_TEXT.match(t):
         return None
     t = t.rstrip("fFdD") if not t.lower().endswith(("inf", "nan")) else t

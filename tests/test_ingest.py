@@ -1,3 +1,4 @@
+import math
 import os
 
 import pytest
@@ -26,6 +27,19 @@ JSON_CASES = [
     ('{"idContainer":"a","timestamp":1,"metrics":{"x":1,"y":3,"x":2}}', None, "a", 1, {"x": 2.0, "y": 3.0}),
     ('{"idContainer":"a","timestamp":1}', None, "a", 1, {}),
     ('{"idContainer":"a","timestamp":1,"metrics":{}}', None, "a", 1, {}),
+    # numbers as ids keep their text, wherever the name occurs besides
+    ('{"idContainer":7.0,"timestamp":1,"metrics":{"x":1}}', None, "7.0", 1, {"x": 1.0}),
+    ('{"idContainer": 1.50 ,"timestamp":1,"metrics":{"x":1}}', None, "1.50", 1, {"x": 1.0}),
+    ('{"timestamp":1,"metrics":{"idContainer":5,"}":2},"idContainer":1e3}', None, "1e3", 1, {"idContainer": 5.0, "}": 2.0}),
+    ('{"timestamp":"1","idContainer":-2.50} {"idContainer":9}', None, "-2.50", 1, {}),
+    # truncated, not rounded
+    ('{"idContainer":"a","timestamp":0.9999999999999999999999,"metrics":{}}', None, "a", 0, {}),
+    ('{"idContainer":"a","timestamp":"-7.9999999999999999999999","metrics":{}}', None, "a", -7, {}),
+    ('{"idContainer":"a","timestamp":1.5e3,"metrics":{}}', None, "a", 1500, {}),
+    # beyond FLOAT and beyond DOUBLE
+    ('{"idContainer":"a","timestamp":1,"metrics":{"x":1e39,"y":1e309,"z":-1e309}}', None, "a", 1, {"x": math.inf, "y": math.inf, "z": -math.inf}),
+    # numeric strings are what a cast to FLOAT reads
+    ('{"idContainer":"a","timestamp":1,"metrics":{"x":"12.5f","y":"0x1p3"}}', None, "a", 1, {"x": 12.5, "y": 8.0}),
     ("junk", "malformed", None, None, None),
     ("", "malformed", None, None, None),
     ("{'idContainer':'a','timestamp':1,'metrics':{'x':1}}", "malformed", None, None, None),
@@ -42,6 +56,7 @@ JSON_CASES = [
     ('{"idContainer":"a","timestamp":99999999999999999999,"metrics":{}}', "wrong_type", None, None, None),
     (None, "missing_value", None, None, None),
     ("null", "missing_value", None, None, None),
+    ("\tnull\n", "missing_value", None, None, None),
     ("{}", "missing_value", None, None, None),
     ('{"idContainer":"a","timestamp":1,"metrics":null}', "missing_value", None, None, None),
     ('{"timestamp":1,"metrics":{}}', "missing_value", None, None, None),
@@ -107,7 +122,6 @@ def test_accepted_plus_rejected_is_all_positions(spark, folder, request):
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_ingest_delay_matches_model(spark, folder, request):
-    import math
     from collections import defaultdict
 
     path = os.path.join(request.getfixturevalue(folder), "metric_records.parquet")
