@@ -61,6 +61,19 @@ def pair_with_previous(
     )
 
 
+def pair_within_period(samples: DataFrame, carry: list[str], period_ms: int) -> DataFrame:
+    """Pairs of consecutive samples whose last record times fall in the same reset period.
+
+    A container's samples of one period follow each other in the pairing order, so one `lag` per
+    (container, period) finds the predecessor; no task gets more than one period of a container.
+    """
+    period = reset_epoch(F.col("last_record_ts"), period_ms)
+    order = Window.partitionBy("idContainer", "_period").orderBy("window_start", "last_arrival")
+    prev = F.lag(F.struct(*carry)).over(order)
+    paired = samples.withColumn("_period", period).withColumn("_prev", prev).where(F.col("_prev").isNotNull())
+    return paired.select(*samples.columns, *[F.col("_prev")[c].alias(f"prev_{c}") for c in carry])
+
+
 def previous_sample(samples: DataFrame) -> DataFrame:
     """Sample pairs with timestamps, windows, CPU usages and dt = timestamp - prev_timestamp."""
     paired = pair_with_previous(samples, ["timestamp", "window_start", "container_cpu_usage"])
@@ -150,8 +163,7 @@ def same_reset_epoch(paired: DataFrame, period_ms: int | None) -> DataFrame:
 
 def state_reset(samples: DataFrame, period_ms: int) -> DataFrame:
     """Sample pairs that survive the periodic state wipe, with their reset epoch."""
-    paired = pair_with_previous(samples, ["last_record_ts"]).where("has_prev")
-    return same_reset_epoch(paired, period_ms).select(
+    return pair_within_period(samples, ["last_record_ts"], period_ms).select(
         "idContainer", "timestamp", "window_start", reset_epoch(F.col("last_record_ts"), period_ms).alias("epoch")
     )
 

@@ -224,7 +224,7 @@ def normalized_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairing state after a full run: each container's last merged sample."""
-    return norm.last_samples(merge.window_merge(_frags(spark, data_dir)))
+    return norm.last_samples(_frags(spark, data_dir))
 
 
 def _new_metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +241,7 @@ def normalized_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart: the saved pairing state updated with the new last sample of each container."""
     new_frags = parse.fragments(_new_metric_records(spark, data_dir))
-    new_last = norm.last_samples(merge.window_merge(new_frags))
+    new_last = norm.last_samples(new_frags)
     return norm.merge_state(read_table(spark, data_dir, "sample_state"), new_last)
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import CPU_USAGE, NEEDED_METRICS, RESET_MS, WINDOW
-from ..operators.merge import merge_known, running_known
-from ..operators.pairing import cpu_figure, pair_with_previous, same_reset_epoch
+from ..operators.merge import SAMPLE, merge_known, running_known, window_merge, windowed
+from ..operators.pairing import cpu_figure, pair_with_previous, pair_within_period, same_reset_epoch
 from ..operators.parse import accepted_of, fragments
 from ..operators.project import known_columns
 
@@ -71,13 +71,18 @@ def normalize_samples(
     extra: tuple[str, ...] = (),
     state: DataFrame | None = None,
 ) -> DataFrame:
-    """Pair samples, apply the reset, and compute the normalized columns."""
-    if state is not None:
-        samples = samples.unionByName(state_as_samples(state), allowMissingColumns=True)
-    paired = pair_with_previous(samples, _CARRY).where("has_prev")
-    if state is not None:
-        paired = paired.where(F.col("window_start").isNotNull())
-    kept = same_reset_epoch(paired, reset_ms)
+    """Pair samples, apply the reset, and compute the normalized columns.
+
+    A saved sample precedes only its container's first new one, wherever the reset periods lie, so
+    runs with saved state look up predecessors over the whole container.
+    """
+    if state is None and reset_ms is not None:
+        kept = pair_within_period(samples, _CARRY, reset_ms)
+    else:
+        if state is not None:
+            samples = samples.unionByName(state_as_samples(state), allowMissingColumns=True)
+        paired = pair_with_previous(samples, _CARRY).where(F.col("has_prev") & F.col("window_start").isNotNull())
+        kept = same_reset_epoch(paired, reset_ms)
     dt = F.col("timestamp") - F.col("prev_timestamp")
     figure = cpu_figure(formula)(F.col(CPU_USAGE), F.col(f"prev_{CPU_USAGE}"), dt)
     return kept.select(
@@ -130,15 +135,18 @@ def normalize_fragments(
     return normalize_samples(samples, reset_ms, formula, extra, state)
 
 
-def last_samples(merged: DataFrame) -> DataFrame:
-    """Last merged sample per container, in (window_start, arrival of last fragment) order,
-    shaped as the saved pairing state."""
-    last = F.max_by(F.struct("timestamp", "metrics", "last_record_ts"), F.struct("window_start", "last_arrival"))
-    return merged.groupBy("idContainer").agg(last.alias("s")).select(
-        F.col("idContainer").alias("container_id"),
-        "s.timestamp",
-        "s.metrics",
-        F.col("s.last_record_ts").alias("record_ts"),
+def last_samples(frags: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Last merged sample per container, shaped as the saved pairing state.
+
+    It is the sample of the container's last fragment to arrive, so only that sample's fragments
+    are merged.
+    """
+    last = windowed(frags, window).groupBy("idContainer").agg(F.max_by(F.struct("timestamp", "window_start"), "arrival").alias("s"))
+    last = last.select("idContainer", "s.timestamp", "s.window_start")
+    start = F.window("record_ts", window)["start"]
+    own = frags.withColumn("window_start", start).join(last, [*SAMPLE], "left_semi").drop("window_start")
+    return window_merge(own, window).select(
+        F.col("idContainer").alias("container_id"), "timestamp", "metrics", F.col("last_record_ts").alias("record_ts")
     )
 
 

@@ -1,12 +1,15 @@
 """Plan properties of the batch queries and the Kafka envelope mapping."""
 
 import inspect
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from metricweave.operators import merge, parse
 from metricweave.plans import batch
 from metricweave.sources.kafka import envelope_from_kafka
+from metricweave.sources.schemas import RECORDS
 
 from .helpers import ts_ms
 
@@ -29,8 +32,24 @@ def test_batch_plan_stays_in_the_jvm_and_never_funnels(spark, sf0001, name):
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     plan = batch.sums_per_window(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,record_ts:timestamp,key:string,value:string>" in plan
-    plan = batch.normalized(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan" not in plan or "value:string" in plan
+
+
+def test_normalizer_with_a_reset_needs_no_join_and_no_checkpoint(spark, sf0001):
+    for query in (batch.normalized, batch.normalized_each, batch.reset_pairs):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan" in plan and "Join" not in plan and "ExistingRDD" not in plan
+
+
+def test_raw_text_of_accepted_records_is_never_shuffled(spark, sf0001, capsys):
+    records = spark.read.schema(RECORDS).parquet(f"{sf0001}/metric_records.parquet")
+    parsed = parse.parse_metrics(records)
+    reports = (parsed, merge.key_by_sample(parsed), merge.tumbling_window(parsed), parse.clock_skew_fragments(records),
+               parse.ingest_delay_hourly(records))
+    for report in reports:
+        report.explain("formatted")
+        steps = capsys.readouterr().out.split("\n\n")
+        exchanged = [s for s in steps if re.match(r"\s*\(\d+\) Exchange", s)]
+        assert exchanged and not [s for s in exchanged if re.search(r"\bvalue#", s)]
 
 
 def test_kafka_rows_become_envelope_records(spark):
