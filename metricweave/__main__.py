@@ -4,8 +4,8 @@
     sum              full run of the counter summer (output records, quarantine)
     resume-normalize restart of the normalizer from committed offsets and the saved state
     resume-sum       restart of the summer from committed offsets, upserting the totals sink
-    normalize-stream the normalizer as a checkpointed stream over a landing folder
-    sum-stream       the summer as a checkpointed stream over a landing folder
+    normalize-stream the normalizer as a checkpointed stream over a landing folder or a topic
+    sum-stream       the summer as a checkpointed stream over a landing folder or a topic
 
 The session comes from the environment (spark-submit settings); `spark.checkpoint.dir` must name
 a folder every executor can reach.
@@ -57,20 +57,30 @@ def _parser() -> argparse.ArgumentParser:
 
     for name in ("normalize-stream", "sum-stream"):
         stream = jobs.add_parser(name, help=f"{name.split('-')[0]} job as a checkpointed stream")
-        stream.add_argument("--source", required=True, help="landing folder of parquet record files")
+        stream.add_argument("--source", required=True, help="landing folder of parquet record files, or a topic with --servers")
+        stream.add_argument("--servers", help="Kafka bootstrap servers")
+        stream.add_argument("--output-topic", help="topic for the output records, instead of a folder")
+        stream.add_argument("--window", default=WINDOW)
         stream.add_argument("--root", required=True, help="folder for the sinks and checkpoints")
         stream.add_argument("--lateness", default=DEFAULT_LATENESS)
         stream.add_argument("--every", help="keep running with this trigger interval, such as '1 minute'; "
                                             "without it the stream drains the available input and stops")
         if name == "sum-stream":
             stream.add_argument("--mode", choices=("update", "append"), default="update")
+        else:
+            stream.add_argument("--reset-ms", type=int, default=RESET_MS, help="0 disables the reset")
+            stream.add_argument("--formula", choices=("literal", "rate"), default="literal")
     return parser
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "output_topic", None) and not args.servers:
+        parser.error("--output-topic needs --servers")
     spark = SparkSession.builder.appName(f"metricweave-{args.job}").getOrCreate()
     from .plans import jobs
+    from .sources import kafka
     from .streaming import jobs as streams
 
     reset = getattr(args, "reset_ms", None) or None
@@ -85,10 +95,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "resume-sum":
         paths = jobs.Paths(output=args.output, quarantine=args.quarantine, totals=args.totals)
         jobs.resume_summer(spark, args.records, args.offsets, paths, args.window)
-    elif args.job == "normalize-stream":
-        streams.run_normalizer_stream(spark, args.source, args.root, args.lateness, every=args.every)
-    elif args.job == "sum-stream":
-        streams.run_summer_stream(spark, args.source, args.root, args.mode, args.lateness, every=args.every)
+    else:
+        source = kafka.read_topic(spark, args.servers, args.source, startingOffsets="earliest") if args.servers else args.source
+        output = kafka.topic_writer(args.servers, args.output_topic) if args.output_topic else None
+        shared = {"every": args.every, "window": args.window, "output": output}
+        if args.job == "normalize-stream":
+            streams.run_normalizer_stream(spark, source, args.root, args.lateness, reset, args.formula, **shared)
+        else:
+            streams.run_summer_stream(spark, source, args.root, args.mode, args.lateness, **shared)
     if getattr(args, "every", None):
         spark.streams.awaitAnyTermination()
 

@@ -35,6 +35,16 @@ def tumbling_window(frags: DataFrame, size: str = WINDOW) -> DataFrame:
     return frags.select("partition", "offset", w["start"].alias("window_start"), w["end"].alias("window_end"))
 
 
+def known_values(names=NEEDED_METRICS) -> list[Column]:
+    """Aggregates of a sample's fragments: the first value of each name, the last record time and arrival."""
+    first = "min_by(metrics['{0}'], arrival) FILTER (WHERE map_contains_key(metrics, '{0}'))"
+    return [
+        *[F.expr(first.format(n)).alias(n) for n in names],
+        F.max("record_ts").alias("last_record_ts"),
+        F.max("arrival").alias("last_arrival"),
+    ]
+
+
 def merge_known(frags: DataFrame, size: str = WINDOW, names=NEEDED_METRICS) -> DataFrame:
     """Merge samples keeping only `names`, one column per name.
 
@@ -43,19 +53,7 @@ def merge_known(frags: DataFrame, size: str = WINDOW, names=NEEDED_METRICS) -> D
     fragment with the same arrival, which changes neither the first value nor the last arrival,
     so no dedupe shuffle is needed here.
     """
-    aggs = [
-        F.expr(f"min_by(metrics['{n}'], arrival) FILTER (WHERE map_contains_key(metrics, '{n}'))").alias(n)
-        for n in names
-    ]
-    return (
-        windowed(frags, size)
-        .groupBy(*SAMPLE)
-        .agg(
-            *aggs,
-            F.max("record_ts").alias("last_record_ts"),
-            F.max("arrival").alias("last_arrival"),
-        )
-    )
+    return windowed(frags, size).groupBy(*SAMPLE).agg(*known_values(names))
 
 
 def _entries_with_marker(metrics: Column) -> Column:

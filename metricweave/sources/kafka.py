@@ -37,6 +37,11 @@ def kafka_payload(records: DataFrame) -> DataFrame:
     return records.select(F.col("key").cast("string"), F.col("value").cast("string"))
 
 
+def topic_writer(servers: str, topic: str):
+    """A function that writes a micro-batch's (key, value) records to `topic`."""
+    return lambda records: write_topic(records, servers, topic)
+
+
 def write_topic(records: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
     """Write (key, value) records to `topic`: a batch write, or a started stream with a checkpoint."""
     payload = kafka_payload(records)

@@ -23,12 +23,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_narrow: boo
     return spread(df) if spread_narrow else df
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a directory of parquet files of table `name` as a stream, one file per trigger if asked."""
+def read_stream_table(spark: SparkSession, source: str | DataFrame, name: str, max_files: int | None = None) -> DataFrame:
+    """Read a directory of parquet files of table `name` as a stream, some files per trigger if asked.
+
+    A source that is a stream already, such as a topic's, is taken as it is.
+    """
+    if isinstance(source, DataFrame):
+        return source
     reader = spark.readStream.schema(TABLES[name])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(source)
 
 
 def stream_source(data_dir: str, name: str) -> str:

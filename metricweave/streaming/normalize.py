@@ -1,27 +1,29 @@
 """The normalizer and the fragment merge as streams.
 
 The merge is a streaming aggregation in append mode: a sample's merged row is final once the
-watermark (latest accepted record time minus the lateness) passes its window's end. Pairing
-each final sample with the container's previous one runs per micro-batch in `foreachBatch`,
-against a state table of last samples per container that is versioned by batch id, so a replayed
+watermark (latest accepted record time minus the lateness) passes its window's end. Pairing runs
+per micro-batch in `foreachBatch` with the batch normalizer's own expressions, so a busy container
+is split by window there too. What the next micro-batch needs of earlier ones is one row per
+container (and, per fragment, the samples still open), in tables versioned by batch id: a replayed
 micro-batch reads the same state and rewrites the same output.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_LATENESS, NEEDED_METRICS, RESET_MS, WINDOW
+from ..functions.json_fragments import classify_fragments
+from ..functions.windows import tumbling
 from ..operators.encode import encode_normalized
-from ..operators.merge import SAMPLE, first_wins_fold
-from ..operators.parse import classify_fragments
-from ..plans.normalize import OUTPUT, normalize_samples
+from ..operators.merge import SAMPLE, first_wins_fold, known_values, running_merge, windowed
+from ..plans.normalize import OUTPUT, merge_state, normalize_samples
 from ..sources.envelope import arrival_key
-from ..functions.windows import tumbling
-from .runner import VersionPruner, read_batches
+from .runner import VersionPruner, read_batches, write_output_records
 
 MERGED_SCHEMA = (
     "idContainer STRING, timestamp BIGINT, window_start TIMESTAMP, metrics MAP<STRING,FLOAT>, "
@@ -31,7 +33,9 @@ NORMALIZED_SCHEMA = (
     "idContainer STRING, timestamp BIGINT, window_start TIMESTAMP, memoryLimit FLOAT, memoryUsage FLOAT, "
     "memoryUsagePercent FLOAT, cpuLimit FLOAT, cpuUsage FLOAT, cpuUsagePercent FLOAT"
 )
+EACH_SCHEMA = "partition INT, offset BIGINT, " + NORMALIZED_SCHEMA
 STATE_SCHEMA = "container_id STRING, timestamp BIGINT, metrics MAP<STRING,FLOAT>, record_ts TIMESTAMP"
+OPEN_SCHEMA = "idContainer STRING, timestamp BIGINT, window_start TIMESTAMP, metrics MAP<STRING,FLOAT>, seen_max TIMESTAMP"
 
 
 def accepted_stream(records: DataFrame, lateness: str, keep=None) -> DataFrame:
@@ -68,33 +72,45 @@ def streaming_window_merge(records: DataFrame, size: str = WINDOW, lateness: str
 def streaming_known_samples(records: DataFrame, size: str = WINDOW, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Final merged samples with one column per known metric, appended once their window closes."""
     frags = accepted_stream(records, lateness, keep=NEEDED_METRICS).withColumn("arrival", arrival_key())
-    w = tumbling(F.col("record_ts"), size)
-    aggs = [
-        F.expr(f"min_by(metrics['{n}'], arrival) FILTER (WHERE map_contains_key(metrics, '{n}'))").alias(n)
-        for n in NEEDED_METRICS
-    ]
-    merged = frags.groupBy("idContainer", "timestamp", w.alias("w")).agg(
-        *aggs, F.max("record_ts").alias("last_record_ts"), F.max("arrival").alias("last_arrival")
-    )
-    return merged.select("idContainer", "timestamp", F.col("w.start").alias("window_start"), *NEEDED_METRICS,
-                         "last_record_ts", "last_arrival")
+    merged = frags.groupBy("idContainer", "timestamp", tumbling(F.col("record_ts"), size).alias("w")).agg(*known_values())
+    return merged.withColumn("window_start", F.col("w.start")).drop("w")
+
 
+def _known_map(present: Callable[[str], Column] = lambda name: F.lit(True)) -> Column:
+    """The known metric columns as a map, with the names that are `present`."""
+    entries = F.array(*[F.struct(F.lit(n).alias("key"), F.col(n).alias("value"), present(n).alias("has")) for n in NEEDED_METRICS])
+    kept = F.filter(entries, lambda e: e["has"])
+    return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"], e["value"])))
 
-def _state_before(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
-    versions = read_batches(spark, state_path, STATE_SCHEMA).where(F.col("batch_id") < batch_id)
+
+def _version_before(spark: SparkSession, path: str, schema: str, batch_id: int, first: DataFrame | None = None) -> DataFrame:
+    """The newest state version that an earlier micro-batch wrote; `first`, or nothing, if there is none."""
+    versions = read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
     latest = versions.agg(F.max("batch_id")).first()[0]
     if latest is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
+        return first if first is not None else spark.createDataFrame([], schema)
     return versions.where(F.col("batch_id") == latest).drop("batch_id")
 
 
+def _write_version(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+
+
+def _last_per_container(samples: DataFrame) -> DataFrame:
+    """Each container's last sample, shaped as the saved pairing state."""
+    last = F.max_by(F.struct("timestamp", _known_map().alias("metrics"), "last_record_ts"), F.struct("window_start", "last_arrival"))
+    return samples.groupBy("idContainer").agg(last.alias("s")).select(
+        F.col("idContainer").alias("container_id"), "s.timestamp", "s.metrics", F.col("s.last_record_ts").alias("record_ts")
+    )
+
+
 def pairing_writer(output_path: str, state_path: str, reset_ms: int | None = RESET_MS, formula: str = "literal",
-                   records_path: str | None = None):
-    """foreachBatch function: pair a micro-batch of final samples with the saved last samples.
+                   records=None, saved_state: DataFrame | None = None):
+    """foreachBatch function: pair a micro-batch of final samples with the last samples before it.
 
     Each batch writes a new state version; versions no batch can read any more are removed.
-    With `records_path`, the normalized rows are also written there as output records (key
-    container id, value JSON with nulls kept), under the same batch id.
+    `saved_state` precedes the first batch. `records` also gets the normalized rows as output
+    records (see write_output_records).
     """
     pruner: list[VersionPruner] = []
 
@@ -102,51 +118,27 @@ def pairing_writer(output_path: str, state_path: str, reset_ms: int | None = RES
         spark = samples.sparkSession
         if not pruner:
             pruner.append(VersionPruner(spark, state_path))
-        state = _state_before(spark, state_path, batch_id)
+        samples = samples.persist()
+        state = _version_before(spark, state_path, STATE_SCHEMA, batch_id, saved_state)
         rows = normalize_samples(samples, reset_ms, formula, state=state).select(*OUTPUT)
-        rows.write.mode("overwrite").parquet(os.path.join(output_path, f"batch_id={batch_id}"))
-        if records_path is not None:
+        _write_version(rows, output_path, batch_id)
+        if records is not None:
             written = spark.read.schema(NORMALIZED_SCHEMA).parquet(os.path.join(output_path, f"batch_id={batch_id}"))
-            encode_normalized(written).write.mode("overwrite").parquet(os.path.join(records_path, f"batch_id={batch_id}"))
-        names = F.array(*[F.lit(n) for n in NEEDED_METRICS])
-        present = F.map_from_arrays(names, F.array(*[F.col(n) for n in NEEDED_METRICS]))
-        last = F.max_by(F.struct("timestamp", present.alias("metrics"), "last_record_ts"), F.struct("window_start", "last_arrival"))
-        new_last = samples.groupBy("idContainer").agg(last.alias("s")).select(
-            F.col("idContainer").alias("container_id"), "s.timestamp", "s.metrics", F.col("s.last_record_ts").alias("record_ts")
-        )
-        n = new_last.select("container_id", F.struct("timestamp", "metrics", "record_ts").alias("n"))
-        o = state.select("container_id", F.struct("timestamp", "metrics", "record_ts").alias("o"))
-        merged = o.join(n, "container_id", "full").select("container_id", F.coalesce("n", "o").alias("r"))
-        merged.select("container_id", "r.timestamp", "r.metrics", "r.record_ts").write.mode("overwrite").parquet(
-            os.path.join(state_path, f"batch_id={batch_id}")
-        )
+            write_output_records(encode_normalized(written), records, batch_id)
+        _write_version(merge_state(state, _last_per_container(samples)), state_path, batch_id)
+        samples.unpersist()
         pruner[0].written(batch_id)
 
     return write
 
 
-OPEN_SCHEMA = "idContainer STRING, timestamp BIGINT, window_start TIMESTAMP, metrics MAP<STRING,FLOAT>, seen_max TIMESTAMP"
-EACH_COLUMNS = ("partition", "offset", *OUTPUT)
-
-
-def _latest_version(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    versions = read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return versions.where(F.col("batch_id") == latest).drop("batch_id")
-
-
-def each_writer(output_path: str, state_path: str, size: str = WINDOW, lateness_s: int = 86_400,
+def each_writer(output_path: str, state_path: str, size: str = WINDOW, lateness: str = DEFAULT_LATENESS,
                 reset_ms: int | None = RESET_MS, formula: str = "literal"):
     """foreachBatch function of the per-fragment normalizer.
 
-    State, versioned by batch id: the open samples' merges so far (dropped once their window is a
-    `lateness_s` behind the latest record time seen) and each container's last emission.
+    State, versioned by batch id: the open samples' merges so far (dropped once their window's end
+    is `lateness` behind the latest record time seen) and each container's last emission.
     """
-    from ..operators.merge import running_merge, windowed
-
-    names = list(NEEDED_METRICS)
     open_path, last_path = os.path.join(state_path, "open"), os.path.join(state_path, "last")
     pruner: list[VersionPruner] = []
 
@@ -154,59 +146,26 @@ def each_writer(output_path: str, state_path: str, size: str = WINDOW, lateness_
         spark = frags.sparkSession
         if not pruner:
             pruner.append(VersionPruner(spark, open_path, last_path))
-        opened = _latest_version(spark, open_path, OPEN_SCHEMA, batch_id)
-        last = _latest_version(spark, last_path, STATE_SCHEMA, batch_id)
+        opened = _version_before(spark, open_path, OPEN_SCHEMA, batch_id)
+        last = _version_before(spark, last_path, STATE_SCHEMA, batch_id)
         fresh = windowed(frags, size).select("partition", "offset", "record_ts", "arrival", *SAMPLE, "metrics")
-        seeds = opened.select(
-            F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("long").alias("offset"),
-            F.lit(None).cast("timestamp").alias("record_ts"),
-            F.lit(None).cast("decimal(38,0)").alias("arrival"),
-            *SAMPLE,
-            "metrics",
-        )
-        merged = running_merge(fresh.unionByName(seeds), names).checkpoint(eager=True)
-        emissions = merged.where(F.col("offset").isNotNull() & ~F.col("_copy")).drop("_copy").withColumnsRenamed(
+        # an open sample's merge so far comes before all its new fragments: it has no arrival
+        merged = running_merge(fresh.unionByName(opened.drop("seen_max"), allowMissingColumns=True)).checkpoint(eager=True)
+        emissions = merged.where(F.col("offset").isNotNull() & ~F.col("_copy")).withColumnsRenamed(
             {"record_ts": "last_record_ts", "arrival": "last_arrival"}
-        )
-        rows = normalize_samples(emissions.drop(*[f"_has_{n}" for n in names]), reset_ms, formula,
-                                 extra=("partition", "offset"), state=last)
-        rows.select(*EACH_COLUMNS).write.mode("overwrite").parquet(os.path.join(output_path, f"batch_id={batch_id}"))
-
-        entries = F.filter(
-            F.array(*[F.struct(F.lit(n).alias("key"), F.col(n).alias("value"), F.col(f"_has_{n}").alias("has")) for n in names]),
-            lambda e: e["has"],
-        )
-        as_map = F.map_from_entries(F.transform(entries, lambda e: F.struct(e["key"], e["value"])))
-        seen_max = merged.agg(F.max("record_ts")).first()[0]
-        prior_max = opened.agg(F.max("seen_max")).first()[0]
-        seen = max([t for t in (seen_max, prior_max) if t is not None], default=None)
-        newest = F.max_by(F.struct(as_map.alias("metrics")), F.coalesce("arrival", F.lit(-1).cast("decimal(38,0)")))
-        touched = merged.groupBy(*SAMPLE).agg(newest.alias("m")).select(*SAMPLE, "m.metrics")
-        kept = opened.drop("seen_max").join(touched.select(*SAMPLE), list(SAMPLE), "left_anti").unionByName(touched)
+        ).drop("_copy", *[f"_has_{n}" for n in NEEDED_METRICS])
+        rows = normalize_samples(emissions, reset_ms, formula, extra=("partition", "offset"), state=last)
+        _write_version(rows.select("partition", "offset", *OUTPUT), output_path, batch_id)
+
+        so_far = F.struct(_known_map(lambda n: F.col(f"_has_{n}")).alias("metrics"))
+        newest = F.max_by(so_far, F.coalesce("arrival", F.lit(-1).cast("decimal(38,0)")))
+        still = merged.groupBy(*SAMPLE).agg(newest.alias("m")).select(*SAMPLE, "m.metrics")
+        seen = max((t for t in (merged.agg(F.max("record_ts")).first()[0], opened.agg(F.max("seen_max")).first()[0]) if t), default=None)
+        seen_max = F.lit(seen).cast("timestamp")
         if seen is not None:
-            horizon = F.lit(seen).cast("timestamp") - F.expr(f"INTERVAL {lateness_s} SECONDS")
-            kept = kept.where(F.col("window_start") + F.expr(f"INTERVAL {_seconds(size)} SECONDS") > horizon)
-        kept.withColumn("seen_max", F.lit(seen).cast("timestamp")).write.mode("overwrite").parquet(
-            os.path.join(open_path, f"batch_id={batch_id}")
-        )
-
-        values = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.col(n) for n in names]))
-        latest = F.max_by(F.struct("timestamp", values.alias("metrics"), "last_record_ts"), "last_arrival")
-        new_last = emissions.groupBy("idContainer").agg(latest.alias("s")).select(
-            F.col("idContainer").alias("container_id"), "s.timestamp", "s.metrics", F.col("s.last_record_ts").alias("record_ts")
-        )
-        n = new_last.select("container_id", F.struct("timestamp", "metrics", "record_ts").alias("n"))
-        o = last.select("container_id", F.struct("timestamp", "metrics", "record_ts").alias("o"))
-        o.join(n, "container_id", "full").select("container_id", F.coalesce("n", "o").alias("r")).select(
-            "container_id", "r.timestamp", "r.metrics", "r.record_ts"
-        ).write.mode("overwrite").parquet(os.path.join(last_path, f"batch_id={batch_id}"))
+            still = still.where(tumbling(F.col("window_start"), size)["end"] > seen_max - F.expr(f"INTERVAL {lateness}"))
+        _write_version(still.withColumn("seen_max", seen_max), open_path, batch_id)
+        _write_version(merge_state(last, _last_per_container(emissions)), last_path, batch_id)
         pruner[0].written(batch_id)
 
     return write
-
-
-def _seconds(size: str) -> int:
-    amount, unit = size.split()
-    factor = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
-    return int(amount) * factor

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,24 +30,66 @@ def run_until_idle(query: StreamingQuery, timeout_s: int | None = None) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def batch_writer(path: str, partition_by: tuple[str, ...] = (), records_path: str | None = None, encode=None):
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, on disk, instead of in executor memory.
+
+    The session's own setting is put back afterwards. A query restarted from a checkpoint keeps
+    the store recorded there.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def start(rows: DataFrame, sink: str | Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None,
+          mode: str = "append") -> StreamingQuery:
+    """Start a query into parquet files under `sink`, or into a function of (micro-batch, batch id).
+
+    `trigger` defaults to draining the available input and stopping.
+    """
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+    writer = writer.format("parquet").option("path", sink) if isinstance(sink, str) else writer.foreachBatch(sink)
+    with rocksdb_state(rows.sparkSession):
+        return writer.start()
+
+
+def write_output_records(encoded: DataFrame, records: str | Callable[[DataFrame], object], batch_id: int) -> None:
+    """Write a micro-batch's (key, value) records below a folder, or hand them to a function such as a topic writer.
+
+    A replayed micro-batch replaces its folder; a topic gets its records again.
+    """
+    if isinstance(records, str):
+        encoded.write.mode("overwrite").parquet(os.path.join(records, f"batch_id={batch_id}"))
+    else:
+        records(encoded)
+
+
+def batch_writer(path: str, partition_by: tuple[str, ...] = (), records=None, encode=None):
     """foreachBatch function writing each micro-batch under batch_id=N, replacing a replayed batch.
 
     A micro-batch that is re-run after a failure overwrites its own folder, so every row is
-    written exactly once however often the batch runs. With `records_path`, the batch is also
-    written as output records (`encode(batch)`, key and value) under the same batch id.
+    written exactly once however often the batch runs. `records` also gets the batch as output
+    records (`encode(batch)`, key and value); see write_output_records.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if records_path is not None:
+        if records is not None:
             batch = batch.persist()
         (
             batch.write.mode("overwrite")
             .partitionBy(*partition_by)
             .parquet(os.path.join(path, f"batch_id={batch_id}"))
         )
-        if records_path is not None:
-            encode(batch).write.mode("overwrite").parquet(os.path.join(records_path, f"batch_id={batch_id}"))
+        if records is not None:
+            write_output_records(encode(batch), records, batch_id)
             batch.unpersist()
 
     return write
