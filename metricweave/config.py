@@ -31,5 +31,4 @@ SUMMER_GROUP = "counter-summer"
 
 WINDOW = "60 seconds"
 RESET_MS = 60_000
-HOUR = "1 hour"
 DEFAULT_LATENESS = "1 day"

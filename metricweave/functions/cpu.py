@@ -1,6 +1,6 @@
 """CPU figures derived from a sample and its predecessor.
 
-`literal` keeps the original precedence and 32-bit float steps:
+`literal` divides before it subtracts, in 32-bit float steps:
     figure = 100 * (new - old / dt), with q = FLOAT(old / FLOAT(dt)), d = FLOAT(new - q),
     figure = FLOAT(100 * d).
 A zero `dt` follows IEEE rules instead of raising: -Infinity for old > 0, +Infinity for old < 0,

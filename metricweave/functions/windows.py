@@ -11,10 +11,6 @@ def tumbling(ts: Column, size: str) -> Column:
     return F.window(ts, size)
 
 
-def epoch_ms(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def reset_epoch(ts: Column, period_ms: int) -> Column:
     """Index of the fixed reset period holding `ts`: floor(ts in ms / period)."""
     return F.floor(F.unix_millis(ts) / F.lit(period_ms)).cast("long")

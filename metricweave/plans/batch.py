@@ -259,7 +259,7 @@ def sums_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sums_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window totals wrapped into the signed 32-bit range of the original accumulator."""
+    """Window totals wrapped into the signed 32-bit range, for consumers that add in INT."""
     return sums.window_sum_wrap32(_counters(spark, data_dir))
 
 

@@ -10,7 +10,7 @@ Parameters:
   every accepted fragment and pairs consecutive emissions, as a per-record changelog would.
 * reset_ms: the period of the full state wipe (None disables it): a pair is kept only when both
   samples' last record times fall in the same period.
-* formula: "literal" (the original precedence, 32-bit float) or "rate" (difference over dt).
+* formula: "literal" (100 * (new - old / dt) in 32-bit floats) or "rate" (difference over dt).
 """
 
 from __future__ import annotations

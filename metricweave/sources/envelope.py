@@ -19,11 +19,6 @@ ARRIVAL = ("record_ts", "partition", "offset")
 ENVELOPE_COLUMNS = ("topic", "partition", "offset", "record_ts", "key", "value")
 
 
-def arrival_order() -> Column:
-    """Orderable struct of the arrival order; unique per position."""
-    return F.struct(*[F.col(c) for c in ARRIVAL]).alias("arrival")
-
-
 def distinct_positions(records: DataFrame, *cluster_by: str) -> DataFrame:
     """One row per record position.
 
