@@ -20,6 +20,9 @@ from metricweave.llm.queries import table
 from metricweave.llm.toxicity import drop_toxic
 from metricweave.session import checkpoint_dir
 
+#: Similarity in percent from which only one of two documents stays in the training mix.
+NEAR_PERCENT = 80
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return drop_toxic(docs, table(spark, data_dir, "labels"))
@@ -34,7 +37,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_PERCENT)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ SHINGLE = 5
 PERCENT = 85
 #: Places of a signature. A prime, so that stepping through places reaches each of them once.
 PLACES = 127
-#: 21 bands of 6 places miss 5 in 100,000 pairs at a similarity of 0.85, and fewer above it.
-BANDS, ROWS = 21, 6
+#: Share of the pairs just similar enough that may meet in no band; more similar ones are missed less.
+MISSED = 5e-5
 #: Members up to which a bucket is compared pair by pair.
 SMALL = 12
 #: Members of a family that are compared with each other at once.
@@ -56,17 +56,29 @@ def signature(elements: np.ndarray) -> np.ndarray:
     return least
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and places of each: the longest bands that miss no more than MISSED of the pairs at `percent`."""
+    for rows in range(PLACES, 0, -1):
+        bands = PLACES // rows
+        apart = 1 - (percent / 100) ** rows
+        if apart**bands <= MISSED:
+            return next(n for n in range(1, bands + 1) if apart**n <= MISSED), rows
+    raise ValueError(f"signatures of {PLACES} places can't find pairs at {percent} percent")
+
+
+def sketches(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, node (128-bit hash of the set; null if empty) and its band keys."""
     from xxhash import xxh3_128_digest
 
+    n_bands, width = banding(percent)
+
     def rows(read: Iterator[tuple]) -> Iterator[tuple]:
-        salt = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)
+        salt = np.arange(1, n_bands + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)
         for doc_id, text in read:
             own = shingles(text)
             if len(own):
-                bands = signature(own)[: BANDS * ROWS].reshape(BANDS, ROWS)
-                keys = np.array([window_hashes(b, ROWS)[0] for b in bands]) ^ salt
+                bands = signature(own)[: n_bands * width].reshape(n_bands, width)
+                keys = np.array([window_hashes(b, width)[0] for b in bands]) ^ salt
                 yield doc_id, len(own), xxh3_128_digest(own.tobytes()), keys.view(np.int64)
             else:
                 yield doc_id, 0, None, None
@@ -145,7 +157,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     alone. Repeated rows are copies of each other. A row without a doc_id gets its group's smallest
     doc_id, and isn't kept if there is one.
     """
-    seen = reliable(sketches(docs))
+    seen = reliable(sketches(docs, percent))
     nodes = seen.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     members = reliable(nodes.select("node", F.explode("first.bands").alias("key")))
     sizes = members.groupBy(F.col("key").alias("of")).agg(F.count("*").alias("size")).where("size > 1")
