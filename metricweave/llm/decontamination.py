@@ -1,10 +1,10 @@
-"""Benchmark passages in documents, found by the q-gram lemma.
+"""Benchmark passages in documents, found by shared q-grams and extended through edits.
 
-A passage that survives in a document with few edits still shares many of its character q-grams,
-and they lie on neighbouring diagonals (place in the document minus place in the passage). Counting
-shared q-grams in overlapping bands of diagonals rules out almost everything; a banded alignment
-confirms the rest. Only letters and digits count, in lower case, so that spacing and punctuation
-cost no edits.
+Any part of a benchmark item counts, wherever it begins, if it is REGION letters long. A part that
+survives in a document with few edits still has a run of Q letters without any, so looking up the
+q-grams of all items misses none. Every run is extended to both sides, one edit after another, to
+see whether it belongs to a long enough region. Only letters and digits count, in lower case, so
+that spacing and punctuation cost no edits.
 """
 
 from __future__ import annotations
@@ -19,10 +19,13 @@ from .text import add_columns, map_rows, unused
 
 #: Bytes of a q-gram.
 Q = 16
-#: Bytes of a passage; longer items are cut into passages that overlap by half.
-PASSAGE = 96
-#: Edits allowed per byte of a passage.
+#: Bytes of an item that make a leak (about 13 words); of a shorter item, all of it.
+REGION = 60
+#: Edits allowed per byte of a region.
 EDIT_SHARE = 0.05
+#: Bytes looked at on each side of a run. Longer regions hold shorter ones with no more edits per byte.
+REACH = 128
+MOST_EDITS = int(EDIT_SHARE * REACH)
 #: Benchmark characters that are searched for in one pass over the documents.
 BLOCK_CHARS = 8_000_000
 
@@ -46,27 +49,23 @@ def grams(data: np.ndarray) -> np.ndarray:
     return value[:-8] * np.uint64(0x9E3779B97F4A7C15) + (value[8:] ^ value[:-8] >> np.uint64(29))
 
 
+def edits_allowed(size: int) -> int:
+    """Edits that a region of some bytes may have: few enough to leave Q bytes in a row untouched."""
+    return min(int(EDIT_SHARE * size), (size - Q) // Q)
+
+
 class PassageIndex:
     """The q-grams of one block of benchmark items."""
 
     def __init__(self, items: list[tuple]):
-        self.passages: list[tuple[int, bytes, int, int]] = []  # item, letters, edits allowed, shared q-grams needed
-        found = []
         self.items = [item_id for item_id, _ in items]
-        for item, (_, text) in enumerate(items):
-            own = letters(text or "")[0]
-            last = max(len(own) - PASSAGE, 0)
-            for start in sorted({*range(0, last, PASSAGE // 2), last}):
-                part = own[start : start + PASSAGE]
-                if len(part) < Q:
-                    continue
-                edits = min(int(EDIT_SHARE * len(part)), (len(part) - Q) // Q)
-                codes = grams(part)
-                found.append((codes, np.full(len(codes), len(self.passages)), np.arange(len(codes))))
-                self.passages.append((item, part.tobytes(), edits, len(part) - Q + 1 - edits * Q))
-        codes, owner, place = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.uint64), np.empty(0, int), np.empty(0, int))
+        self.letters = [letters(text or "")[0].tobytes() for _, text in items]
+        found = [grams(np.frombuffer(own, np.uint8)) for own in self.letters]
+        sizes = np.array([len(codes) for codes in found], int)
+        codes = np.concatenate([np.empty(0, np.uint64), *found])
         order = np.argsort(codes, kind="stable")
-        self.codes, self.owner, self.place = codes[order], owner[order], place[order]
+        self.codes, self.owner = codes[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+        self.place = (np.arange(len(codes)) - np.repeat(sizes.cumsum() - sizes, sizes))[order]
         self.shift = np.uint64(64 - max(16, int(len(codes) * 16).bit_length()))
         self.present = np.zeros(1 << (64 - int(self.shift)), bool)
         self.present[self.slot(self.codes)] = True
@@ -87,63 +86,78 @@ class PassageIndex:
             return []
         at = np.repeat(at, times)
         entry = np.repeat(last - times.cumsum(), times) + np.arange(len(at))
-        owner, diagonal = self.owner[entry], at - self.place[entry]
         best: dict[int, tuple[int, int, int]] = {}
-        for passage, start in self.regions(owner, diagonal):
-            item, pattern, edits, _ = self.passages[passage]
-            if (cost := aligned(pattern, own, start, edits)) is not None:
-                end = min(start + len(pattern), len(own))
-                known = best.get(item, (max(start, 0), end, cost))
-                best[item] = min(known[0], max(start, 0)), max(known[1], end), min(known[2], cost)
+        text_letters = own.tobytes()
+        for item, start, place, size in runs(self.owner[entry], at, self.place[entry]):
+            known = best.get(item)
+            if known and known[0] <= start and start + size <= known[1]:
+                continue
+            if region := extended(self.letters[item], text_letters, place, start, size):
+                best[item] = (min(known[0], region[0]), max(known[1], region[1]), min(known[2], region[2])) if known else region
         if not best:
             return []
         place = np.flatnonzero(LETTER[data])  # back from letters to characters
         character = np.cumsum((data & 0xC0) != 0x80) - 1
         return [(self.items[i], int(character[place[a]]), int(character[place[b - 1]]) + 1, c) for i, (a, b, c) in sorted(best.items())]
 
-    def regions(self, owner: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Passages and diagonals of the bands that share enough q-grams."""
-        edits = np.array([p[2] for p in self.passages])[owner]
-        need = np.array([p[3] for p in self.passages])
-        width = 2 * (edits + 1)
-        seen = set()
-        for half in (0, 1):  # bands overlap by half, so some band holds any passage whole
-            band = (diagonal + half * (edits + 1)) // width
-            order = np.lexsort((diagonal, band, owner))
-            edge = np.flatnonzero(np.concatenate([[True], (np.diff(owner[order]) != 0) | (np.diff(band[order]) != 0), [True]]))
-            for a, b in zip(edge[:-1], edge[1:], strict=True):
-                passage = int(owner[order[a]])
-                if b - a >= need[passage]:
-                    found = passage, int(diagonal[order[(a + b) // 2]])
-                    if found not in seen:
-                        seen.add(found)
-                        yield found
-
-
-def aligned(pattern: bytes, text: np.ndarray, start: int, edits: int) -> int | None:
-    """Fewest edits that turn the pattern into text near start, if within the budget."""
-    low = start - 2 * edits
-    width = 4 * edits + 1
-    near = text[max(low, 0) : start + len(pattern) + 2 * edits + 1].tobytes()
-    near = bytes(max(-low, 0)) + near
-    if near[2 * edits : 2 * edits + len(pattern)] == pattern:
-        return 0
-    far = len(pattern) + 1
-    row = [0] * width  # may begin anywhere in the band
-    for i, byte in enumerate(pattern):
-        new, left = [], far
-        for j in range(width):
-            here = i + j
-            cost = row[j] + (here >= len(near) or near[here] != byte)
-            if j + 1 < width and row[j + 1] + 1 < cost:
-                cost = row[j + 1] + 1
-            if left + 1 < cost:
-                cost = left + 1
-            new.append(left := cost)
-        row = new
-        if min(row) > edits:
-            return None
-    return min(row)
+
+def runs(owner: np.ndarray, at: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Item, place in the text, place in the item and bytes of all unedited runs, the longest first."""
+    order = np.lexsort((at, at - place, owner))
+    owner, at, place = owner[order], at[order], place[order]
+    new = (np.diff(owner) != 0) | (np.diff(at) != 1) | (np.diff(place) != 1)
+    first = np.flatnonzero(np.concatenate([[True], new]))
+    size = np.diff(np.append(first, len(at))) + Q - 1
+    longest = np.argsort(-size, kind="stable")
+    first = first[longest]
+    yield from zip(owner[first].tolist(), at[first].tolist(), place[first].tolist(), size[longest].tolist(), strict=True)
+
+
+def extended(item: bytes, text: bytes, place: int, start: int, size: int) -> tuple[int, int, int] | None:
+    """Start, end and edits of the best region around a run of `size` bytes, if one is long enough.
+
+    Of all regions allowed, the best is the one whose edits each gain more bytes than an edit needs.
+    """
+    least = min(REGION, len(item))
+    before = reaches(item[max(place - REACH, 0) : place][::-1], text[max(start - REACH - MOST_EDITS, 0) : start][::-1])
+    end, after_item = start + size, place + size
+    after = reaches(item[after_item : after_item + REACH], text[end : end + REACH + MOST_EDITS])
+    found = [
+        (left + size + right - (i + j) / EDIT_SHARE, start - left_text, end + right_text, i + j)
+        for i, (left, left_text) in enumerate(before)
+        for j, (right, right_text) in enumerate(after)
+        if left + size + right >= least and i + j <= edits_allowed(left + size + right)
+    ]
+    return max(found)[1:] if found else None
+
+
+def reaches(item: bytes, text: bytes) -> list[tuple[int, int]]:
+    """How far both can be read from their beginnings with 0, 1, 2... edits: bytes of the item and of the text."""
+    front = {0: common(item, text, 0, 0)}  # by bytes that the text is ahead: the furthest place in the item
+    found = [(front[0], front[0])]
+    while len(found) <= MOST_EDITS and found[-1][0] < len(item):
+        new = {}
+        for ahead in range(-len(found), len(found) + 1):
+            at = max(front.get(ahead, -9) + 1, front.get(ahead - 1, -9), front.get(ahead + 1, -9) + 1)
+            at = min(at, len(item), len(text) - ahead)
+            if at >= max(0, -ahead):
+                new[ahead] = at + common(item, text, at, at + ahead)
+        if not new:
+            break
+        front = new
+        at, nearest = max((at, -abs(ahead)) for ahead, at in front.items())
+        found.append((at, at + (-nearest if front.get(-nearest) == at else nearest)))
+    return found
+
+
+def common(a: bytes, b: bytes, i: int, j: int) -> int:
+    """Bytes that a from i on and b from j on have in common."""
+    first, most = i, min(len(a), len(b) - j + i)
+    while i + Q <= most and a[i : i + Q] == b[j : j + Q]:
+        i, j = i + Q, j + Q
+    while i < most and a[i] == b[j]:
+        i, j = i + 1, j + 1
+    return i - first
 
 
 def passage_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[PassageIndex]:
@@ -158,8 +172,7 @@ def passage_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[PassageIn
 def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """doc_id, item_id, start, end and edits for each benchmark item found in a document's whole text.
 
-    An item counts as found if a passage of it is there: PASSAGE letters, or the whole item if it is
-    shorter. Items with fewer than Q letters, and null or empty texts, match nothing. Repeated rows
+    An item counts as found if any REGION letters of it are there, or the whole item if it is shorter. Items with fewer than Q letters, and null or empty texts, match nothing. Repeated rows
     give repeated results.
     """
     kind, item = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
