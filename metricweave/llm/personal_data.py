@@ -29,8 +29,16 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
 LINK = re.compile(r"://[^\s\"'<>]*[^\s\"'<>.,;:!?)\]}]")
-#: After a cue: an assignment or space, then a value with a digit in it.
-VALUE = re.compile(r"\s{0,3}(?:[:=#]|is)?\s{0,3}[\"']?((?=[A-Za-z_-]{0,80}[0-9])[A-Za-z0-9_-]{12,})", re.I)
+#: What may stand between a cue and its value: "number", "no.", "is", an assignment, a quote.
+BETWEEN = re.compile(r"(?:[\s_-]{0,3}(?:(?:number|num|no|nr|id|is)(?![A-Za-z0-9_-])\.?|[\"']?[:=#])){0,4}\s{0,3}[\"']?", re.I)
+#: Any long value with a digit in it.
+VALUE = re.compile(r"(?=[A-Za-z_-]{0,80}[0-9])[A-Za-z0-9_-]{12,}")
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]{4}){2,7}(?:[ -]?[A-Z0-9]{1,3})?(?![A-Z0-9])|[A-Z]{2}[0-9]{2}(?i:[A-Z0-9]{11,30})(?![A-Za-z0-9])|[a-z]{2}[0-9]{2}[a-z0-9]{11,30}(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"[0-9]+(?:[ -][0-9]{2,})*(?![A-Za-z0-9_]|[.-]?[0-9])")
+DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}-[0-9]{2}-[0-9]{4}")
+#: Six to nine letters and digits, some digits among them; a space may follow the letters in front.
+PASSPORT = re.compile(r"(?:(?=(?:[A-Z]*[0-9]){2})[A-Z0-9]{6,9}|[A-Z]{1,2} [0-9]{5,8})(?![A-Z0-9_])", re.I)
+PASSWORD = re.compile(r"(?=[^\s\"'<>]{0,80}[0-9])[^\s\"'<>]{5,}[^\s\"'<>.,;:)\]}]")
 
 
 def luhn(digits: str) -> bool:
@@ -38,6 +46,50 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def iban_end(text: str, at: int) -> int | None:
+    """Where the IBAN that begins here ends: the last end of a group at which its check digits are right."""
+    m = IBAN.match(text, at)
+    end = m.end() if m else at
+    while end > at:
+        plain = re.sub("[ -]", "", text[at:end])
+        if 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return end
+        end = max(text.rfind(" ", at, end), text.rfind("-", at, end))
+    return None
+
+
+def account_end(text: str, at: int) -> int | None:
+    """Where an account number of 6 to 17 digits, or an IBAN, ends."""
+    m = ACCOUNT.match(text, at)
+    if m and 6 <= sum(c.isdigit() for c in m[0]) <= 17 and not DATE.fullmatch(m[0]):
+        return m.end()
+    return iban_end(text, at)
+
+
+def passport_end(text: str, at: int) -> int | None:
+    m = PASSPORT.match(text, at)
+    return m.end() if m else None
+
+
+def password_end(text: str, at: int) -> int | None:
+    """Where a password ends; only an assignment announces one that may hold any characters."""
+    m = PASSWORD.match(text, at) if text[max(at - 5, 0) : at].rstrip("\"' \t").endswith((":", "=")) else None
+    return m.end() if m else None
+
+
+#: Parsers for the values of some cues. Whatever they don't know may still be a long value.
+PARSERS = {"iban": iban_end, "account": account_end, "passport": passport_end, "password": password_end, "passwd": password_end}
+
+
+def value_span(text: str, cue: str, after: int) -> tuple[int, int] | None:
+    """The value that a cue announces, from the end of the cue on."""
+    at = BETWEEN.match(text, after).end()
+    if (parse := PARSERS.get(cue)) and not text[at - 1].isalnum() and (end := parse(text, at)):
+        return at, end
+    m = VALUE.match(text, at)
+    return m.span() if m else None
+
+
 @lru_cache(1)
 def anchors():
     import ahocorasick
@@ -47,7 +99,7 @@ def anchors():
         found.add_word(mark, (mark if not mark.isdigit() else "0", len(mark)))
     for cue in CUES:
         for form in (cue, cue.upper(), cue.capitalize()):
-            found.add_word(form, ("cue", len(form)))
+            found.add_word(form, (cue, len(form)))
     found.make_automaton()
     return found
 
@@ -97,9 +149,9 @@ def find_spans(text: str) -> dict[str, list[tuple[int, int]]]:
             if at >= tried["url"] and (scheme := SCHEME.search(text, max(tried["url"], at - 20), at)) and (m := LINK.match(text, at)):
                 found["url"].append((scheme.start(), m.end()))
                 tried["url"] = m.end()
-        elif at >= tried["secret"] and (m := VALUE.match(text, last + 1)):
-            found["secret"].append(m.span(1))
-            tried["secret"] = m.end(1)
+        elif at >= tried["secret"] and (span := value_span(text, mark, last + 1)):
+            found["secret"].append(span)
+            tried["secret"] = span[1]
     return found
 
 
