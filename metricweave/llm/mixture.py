@@ -137,18 +137,6 @@ def planned(docs: DataFrame, plans: list[SourcePlan], seed: int, mix: str = "mix
     return joined.withColumn(mix, F.struct(f"{mix}.*", extra.alias("extra")))
 
 
-def mixture_counts(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """doc_id, size, source_size, target and taken: the words that the mix takes of each document.
-
-    Documents without words give none. Rows that repeat a doc_id share one place, so the mix treats
-    them alike. The same table gives the same mix.
-    """
-    docs = docs.select("doc_id", "source", "text")
-    made = planned(docs, plan_mixture(docs, seed=seed), seed)
-    taken = F.col("mix.rounds") * F.col("mix.size") + F.col("mix.extra")
-    return made.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.cast("long").alias("taken"))
-
-
 def deal_blocks(plans: list[SourcePlan], seed: int) -> int:
     """Give every plan its quotas per shard; returns the number of shards."""
     shards = int(sum(p.target for p in plans) // SHARD_WORDS) + 1
@@ -167,8 +155,12 @@ def draw_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: in
     are replaced. An empty table gives an empty mix.
     """
     docs = docs.drop("shard", "place")
+    return dealt_rows(docs, plan_mixture(docs, weights, most, seed), seed)
+
+
+def dealt_rows(docs: DataFrame, plans: list[SourcePlan], seed: int) -> DataFrame:
+    """The rows that the plans draw, dealt to shards and shuffled there."""
     mix, drawn = unused(docs, "mix"), unused(docs, "drawn")
-    plans = plan_mixture(docs, weights, most, seed)
     shards = deal_blocks(plans, seed) if plans else 1
     m = lambda c: F.col(f"{mix}.{c}")
     rounds = F.transform(
@@ -187,3 +179,20 @@ def draw_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: in
         F.xxhash64(F.lit(seed), m("place"), r("round")).alias("place"),
     )
     return dealt.repartition(shards, "shard").sortWithinPartitions("shard", "place")
+
+
+def mixture_counts(docs: DataFrame, seed: int = SEED) -> DataFrame:
+    """doc_id, size, source_size, target and taken: the words that the drawn mix holds of each document.
+
+    Documents without words give none. Rows that repeat a doc_id share one place, so the mix treats
+    them alike. The same table gives the same mix.
+    """
+    docs = docs.select("doc_id", "source", "text", F.xxhash64("source", "text").alias("version"))
+    plans = plan_mixture(docs, seed=seed)
+    # equal rows are drawn alike, so each place in the mix counts once for all of them
+    held = F.collect_set(F.struct("place", word_count("text").alias("words")))
+    taken = F.aggregate(held, F.lit(0).cast("long"), lambda total, h: total + h["words"])
+    drawn = dealt_rows(docs, plans, seed).groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(taken.alias("taken"))
+    every = planned(docs, plans, seed).select("doc_id", "version", "mix.size", "mix.source_size", "mix.target")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of"))
+    return every.join(drawn, same, "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
