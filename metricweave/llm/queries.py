@@ -6,7 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, line_dedup, mixture, near_duplicates, personal_data, pseudo_likelihood, quality_rules, token_counts, toxicity
+from . import (
+    centroid_clustering,
+    decontamination,
+    importance_resampling,
+    line_dedup,
+    mixture,
+    near_duplicates,
+    personal_data,
+    pseudo_likelihood,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +69,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document, with the vocabulary in the folder that TOKENIZER_DIR names."""
     return token_counts.token_budget_report(table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding, with how close its vectors lie."""
+    return centroid_clustering.cluster_vectors(table(spark, data_dir, "embeddings"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a sample that reads like the benchmark takes."""
+    return importance_resampling.selection_ranks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is, learnt from the labelled ones."""
+    return quality_classifier.quality_predictions(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))

@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -150,3 +151,10 @@ def reliable(df: DataFrame) -> DataFrame:
     """df written to the shared checkpoint folder, so that lost executors don't force a recomputation."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """df written as a table below the shared checkpoint folder; later reads take only the columns they need."""
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
