@@ -1,9 +1,10 @@
 """Toxic passages as maximum-scoring segments over word log-odds.
 
 Training compares how many toxic and clean documents use each word, with a Dirichlet prior that
-pulls rare words to zero. Scoring scans a text once: telling words add their log-odds, every other
-word costs a little, and all maximal segments fall out of one linear pass. How surprising a
-segment is follows from the extreme-value distribution of such maxima in clean text of the same
+pulls rare words to zero. Inflected forms of a word are often rarer than the word: where several
+words that begin alike are telling together, their beginning is, and stands for forms never seen.
+Scoring scans a text once: telling words add their log-odds, every other word costs a little, and all
+maximal segments fall out of one linear pass. How surprising a segment is follows from the extreme-value distribution of such maxima in clean text of the same
 length; a logistic curve over that gives the probability that a document is toxic.
 """
 
@@ -14,17 +15,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import add_columns, map_rows, unused
+from .text import add_columns, map_rows, reliable, unused, window_hashes, word_hashes
 
 #: Labelled documents that training reads at most, picked by a hash of their id.
 TRAINING_ROWS = 40_000
-#: Telling words that a model keeps at most, the most significant first.
-LEXICON_WORDS = 20_000
-#: Standard errors by which a word's log-odds must exceed zero.
-SIGNIFICANT = 3.0
+#: Words that may count as telling by chance, among all that the labelled documents use.
+BY_CHANCE = 0.1
+#: Bytes of the beginnings that are looked up for a word, the longest first.
+BEGINNINGS = (8, 7, 6, 5, 4)
 #: Weight of the prior, in word uses.
 PRIOR = 2_000.0
 #: What each word between telling ones takes from a segment's score.
@@ -41,21 +42,32 @@ def plain_words(text: str | None) -> list[bytes]:
 
 @dataclass
 class ToxicityModel:
-    weights: dict[bytes, float] = field(default_factory=dict)
+    weights: dict[bytes, float] = field(default_factory=dict)  # of whole words
+    beginnings: dict[bytes, float] = field(default_factory=dict)
     scale: float = 1.0  # lambda of the extreme-value distribution
     rate: float = 1.0  # its K: segments that a clean word starts by chance
     curve: tuple[float, ...] = (-4.0, 0.0, 0.0)
 
+    def __post_init__(self) -> None:
+        shortest = BEGINNINGS[-1]
+        self.starts = {w[:shortest] for w in (*self.weights, *self.beginnings)}
+
+    def weight(self, word: bytes) -> float | None:
+        """The log-odds of a telling word, by itself or by its longest telling beginning."""
+        if word in self.weights:
+            return self.weights[word]
+        return next((self.beginnings[word[:n]] for n in BEGINNINGS if word[:n] in self.beginnings), None)
+
     def segments(self, words: list[bytes]) -> list[tuple[int, int, float]]:
         """All maximal scoring segments as (first word, last word, score)."""
-        weights = self.weights
+        starts, shortest = self.starts, BEGINNINGS[-1]
         kept: list[tuple[float, float, int, int]] = []  # sum before, sum after, first, last
         total, next_word = 0.0, 0
         for at, word in enumerate(words):
-            if word not in weights:
+            if word[:shortest] not in starts or (weight := self.weight(word)) is None:
                 continue
             total -= GAP * (at - next_word)
-            before, total, first, next_word = total, total + weights[word], at, at + 1
+            before, total, first, next_word = total, total + weight, at, at + 1
             while True:
                 left = len(kept) - 1
                 while left >= 0 and kept[left][0] >= before:
@@ -86,7 +98,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     """Learn from labels (doc_id, toxic); rows with a null in either are left out.
 
     A document labelled twice counts as toxic if one label says so. Without any labelled document
-    the model knows no words and calls everything clean.
+    the model knows no words and calls everything clean. Of copies and most near copies one counts, or
+    a document copied often would make all its words telling.
     """
     sample = (
         labels.where("doc_id is not null and toxic is not null")
@@ -97,6 +110,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("text", "toxic")
 
+    def marks(read: Iterator[tuple]) -> Iterator[tuple]:
+        for text, toxic in read:
+            words = word_hashes((text or "").encode())
+            yield int(window_hashes(words, min(len(words), 5)).min(initial=2**63) >> np.uint64(1)), text, toxic
+
+    marked = map_rows(texts, marks, "mark long, text string, toxic int", 500)
+    texts = reliable(marked.groupBy("mark", "toxic").agg(F.min("text").alias("text")).select("text", "toxic"))
+
     def uses(read: Iterator[tuple]) -> Iterator[tuple]:
         seen = Counter(), Counter()
         for text, toxic in read:
@@ -106,21 +127,33 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
         for word in seen[0] | seen[1]:
             yield word, seen[1][word], seen[0][word]
 
-    counts = map_rows(texts, uses, "word binary, toxic long, clean long", 20_000).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = counts.where("toxic >= 3 or length(word) = 0")
-    totals = counts.where("length(word) > 0").agg(F.sum("toxic"), F.sum("clean")).first()
-    n_toxic, n_clean = (float(n or 0) for n in totals)
+    counts = map_rows(texts, uses, "word binary, toxic long, clean long", 20_000).groupBy("word")
+    counts = reliable(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    words = counts.where("length(word) > 0")
+    totals = words.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
+    n_toxic, n_clean, n_words = (float(n or 0) for n in totals)
     if not n_toxic or not n_clean:
         return ToxicityModel()
+
+    def telling(toxic: Column, clean: Column) -> Column:
+        """Whether toxic documents use a word so much more that few words would do so by chance."""
+        n, base = toxic + clean, n_toxic / (n_toxic + n_clean)
+        evidence = toxic * F.log(toxic / (n * base)) + F.coalesce(clean * F.log(clean / (n * (1 - base))), F.lit(0.0))
+        return (toxic > n * base) & (evidence > float(np.log(n_words / BY_CHANCE)))
+
+    # a beginning must be telling even without the word that is used most by toxic documents
+    most = F.max(F.struct("toxic", "clean")).alias("most")
+    begun = words.select(F.explode(F.array(*(F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in BEGINNINGS))).alias("word"), "toxic", "clean")
+    begun = begun.where("word is not null").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), most)
+    begun = begun.where(telling(F.col("toxic") - F.col("most.toxic"), F.col("clean") - F.col("most.clean")))
+    beginning = lambda b: F.lit(b).alias("beginning")
+    known = words.where(telling(F.col("toxic"), F.col("clean"))).select("*", beginning(False)).union(begun.select("word", "toxic", "clean", beginning(True)))
     prior = PRIOR * (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
     odds = lambda n, total: F.log((F.col(n) + prior) / (total + PRIOR - F.col(n) - prior))
-    scored = telling.withColumn("weight", odds("toxic", n_toxic) - odds("clean", n_clean)).withColumn(
-        "sure", F.col("weight") / F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    )
-    lexicon = scored.where((F.col("sure") > SIGNIFICANT) & (F.length("word") > 0)).orderBy(F.desc("sure"), "word").limit(LEXICON_WORDS).collect()
+    lexicon = known.withColumn("weight", odds("toxic", n_toxic) - odds("clean", n_clean)).orderBy("word", "beginning").collect()
     clean_words = float(counts.where("length(word) = 0").first()["clean"])
-    model = ToxicityModel({bytes(r["word"]): r["weight"] for r in lexicon})
-    fit_extremes(model, np.array([r["clean"] for r in lexicon], float), clean_words)
+    model = ToxicityModel(*({bytes(r["word"]): r["weight"] for r in lexicon if r["beginning"] == b} for b in (False, True)))
+    fit_extremes(model, np.array([r["weight"] for r in lexicon]), np.array([r["clean"] for r in lexicon], float), clean_words)
 
     def features(read: Iterator[tuple]) -> Iterator[tuple]:
         for text, toxic in read:
@@ -131,11 +164,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     return model
 
 
-def fit_extremes(model: ToxicityModel, clean_uses: np.ndarray, clean_words: float) -> None:
+def fit_extremes(model: ToxicityModel, weights: np.ndarray, clean_uses: np.ndarray, clean_words: float) -> None:
     """The scale at which chance segments thin out, from the word scores' distribution in clean text."""
-    if not model.weights:
+    if not len(weights):
         return
-    weights = np.array(list(model.weights.values()))
     share = (clean_uses + 0.5) / max(clean_words, 1.0)
     low, high = 1e-3, 5.0
     for _ in range(60):
