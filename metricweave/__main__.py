@@ -2,6 +2,7 @@
 
     normalize        full run of the metric normalizer (output records, quarantine, pairing state)
     sum              full run of the counter summer (output records, quarantine)
+    archive-series   every metric as a time series, in a table stored by day
     resume-normalize restart of the normalizer from committed offsets and the saved state
     resume-sum       restart of the summer from committed offsets, upserting the totals sink
     normalize-stream the normalizer as a checkpointed stream over a landing folder or a topic
@@ -30,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     normalize.add_argument("--output", required=True)
     normalize.add_argument("--quarantine", required=True)
     normalize.add_argument("--state", help="pairing state table to replace with this run's last samples")
+    normalize.add_argument("--commits", help="consumer commit log to append to, so that resume-normalize can carry on")
     normalize.add_argument("--window", default=WINDOW)
     normalize.add_argument("--emit", choices=("final", "each"), default="final")
     normalize.add_argument("--reset-ms", type=int, default=RESET_MS, help="0 disables the reset")
@@ -39,8 +41,14 @@ def _parser() -> argparse.ArgumentParser:
     summer.add_argument("--records", required=True, help="counter records (parquet)")
     summer.add_argument("--output", required=True)
     summer.add_argument("--quarantine", required=True)
+    summer.add_argument("--totals", help="totals changelog sink to start anew")
+    summer.add_argument("--commits", help="consumer commit log to append to, so that resume-sum can carry on")
     summer.add_argument("--window", default=WINDOW)
 
+    series = jobs.add_parser("archive-series", help="time series of every metric, stored by day")
+    series.add_argument("--records", required=True, help="metric records (parquet), whole days")
+    series.add_argument("--output", required=True, help="table whose days are replaced")
+
     for name, help_text in (("resume-normalize", "restart the normalizer"), ("resume-sum", "restart the summer")):
         resume = jobs.add_parser(name, help=help_text)
         resume.add_argument("--records", required=True)
@@ -85,10 +93,13 @@ def main(argv: list[str] | None = None) -> None:
 
     reset = getattr(args, "reset_ms", None) or None
     if args.job == "normalize":
-        paths = jobs.Paths(output=args.output, quarantine=args.quarantine, state=args.state)
+        paths = jobs.Paths(output=args.output, quarantine=args.quarantine, state=args.state, commits=args.commits)
         jobs.run_normalizer(spark, args.records, paths, args.window, args.emit, reset, args.formula)
     elif args.job == "sum":
-        jobs.run_summer(spark, args.records, jobs.Paths(output=args.output, quarantine=args.quarantine), args.window)
+        paths = jobs.Paths(output=args.output, quarantine=args.quarantine, totals=args.totals, commits=args.commits)
+        jobs.run_summer(spark, args.records, paths, args.window)
+    elif args.job == "archive-series":
+        jobs.archive_series(spark, args.records, args.output)
     elif args.job == "resume-normalize":
         paths = jobs.Paths(output=args.output, quarantine=args.quarantine, state=args.state)
         jobs.resume_normalizer(spark, args.records, args.offsets, paths, reset, args.formula, args.window)

@@ -143,7 +143,7 @@ def classify_fragments(records: DataFrame, keep_metrics: tuple[str, ...] | None
     )
     id_text = F.when(
         F.col("_idt") == "STRING", F.expr("variant_get(_p.idContainer, '$', 'string')")
-    ).otherwise(_number_as_written(F.col("value")))
+    ).otherwise(F.coalesce(F.nullif(_number_as_written(F.col("value")), F.lit("")), F.expr("variant_get(_p.idContainer, '$', 'string')")))
     metrics_typed = metrics_text
     if keep_metrics is not None:
         names = list(keep_metrics)

@@ -100,21 +100,19 @@ def first_wins_fold(maps: Column) -> Column:
 
 
 def window_merge_changelog(frags: DataFrame, size: str = WINDOW) -> DataFrame:
-    """The partly merged sample after every accepted fragment, in arrival order."""
+    """The partly merged sample after every accepted fragment, in arrival order.
+
+    The first value of each name is found once per sample, with its arrival; a fragment's partly merged
+    sample is what had arrived by then. All steps share one partitioning by sample.
+    """
     rows = windowed(frags, size).repartition(*SAMPLE)
-    ordered = Window.partitionBy(*SAMPLE).orderBy("arrival")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.select(
-            "partition",
-            "offset",
-            *SAMPLE,
-            first_wins_fold(F.collect_list("metrics").over(running)).alias("metrics"),
-            _is_copy(ordered).alias("_copy"),
-        )
-        .where(~F.col("_copy"))
-        .drop("_copy")
-    )
+    named = rows.select(*SAMPLE, "arrival", F.explode("metrics").alias("name", "value")).groupBy(*SAMPLE, "name")
+    named = named.agg(F.min_by("value", "arrival").alias("value"), F.min("arrival").alias("since"))
+    firsts = named.groupBy(*SAMPLE).agg(F.collect_list(F.struct("since", "name", "value")).alias("firsts"))
+    arrived = F.filter(F.coalesce("firsts", F.array()), lambda f: f["since"] <= F.col("arrival"))
+    emitted = rows.select("partition", "offset", "arrival", *SAMPLE).distinct().join(firsts, [*SAMPLE], "left")
+    metrics = F.map_from_entries(F.transform(arrived, lambda f: F.struct(f["name"], f["value"])))
+    return emitted.select("partition", "offset", *SAMPLE, metrics.alias("metrics"))
 
 
 def _is_copy(ordered) -> Column:

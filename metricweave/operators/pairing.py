@@ -1,33 +1,34 @@
 """Pairing each sample with the one processed just before it for the same container.
 
-The order is (chunk, order) per container, where the chunk is the sample's window start. A plain
-`lag` over `partitionBy(container)` would send a busy container's whole history to one task, so
-the lag runs per (container, chunk) instead, and only the first row of each chunk looks up the
-last row of the container's previous non-empty chunk. That lookup runs over one summary row per
-(container, chunk): per container its size is bounded by the number of windows in the data's
-time span, not by the number of samples.
+The order is (window start, last arrival) per container. Arrivals start with the record time, which
+lies inside the window, so the last arrival alone gives this order. A plain `lag` over
+`partitionBy(container)` would send a busy container's whole history to one task, so the lag runs
+per container and hour of windows instead, and only the first row of each hour looks up the last row
+of the container's previous non-empty hour. That lookup runs over one summary row per container and
+hour: its size is bounded by the data's time span, not by the number of samples.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cpu import figure_kind, literal_figure, rate_figure
-from ..functions.windows import reset_epoch
+from ..functions.windows import floor_to, reset_epoch
 from ..session import checkpoint_dir
 
 
 def pair_with_previous(
     rows: DataFrame,
     carry: list[str],
-    key: str = "idContainer",
-    chunk: str = "window_start",
+    key: tuple[str, ...] = ("idContainer",),
+    chunk: Column | None = None,
     order: str = "last_arrival",
 ) -> DataFrame:
     """Add `prev_<c>` for every column in `carry` and `has_prev`; the first row of a key has none.
 
-    The rows are shuffled once, on (key, chunk), for the in-chunk lag. The last row of every
+    `chunk`, by default the hour of window_start, must never fall as `order` rises; rows with a null
+    chunk or order come first. The rows are shuffled once, on (key, chunk), for the in-chunk lag. The last row of every
     chunk comes from a hash aggregation on (key, chunk) that combines map-side, so the boundary
     lookup shuffles one small row per (key, chunk) and map task, never the rows themselves.
 
@@ -36,9 +37,10 @@ def pair_with_previous(
     lost executor recomputes from the checkpoint instead of from the raw records.
     """
     checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    chunk = chunk if chunk is not None else floor_to(F.col("window_start"), 3600)
+    rows, own = rows.withColumn("_chunk", chunk).checkpoint(eager=True), rows.columns
     carried = F.struct(*[F.col(c) for c in carry])
-    in_chunk = Window.partitionBy(key, chunk).orderBy(order)
+    in_chunk = Window.partitionBy(*key, "_chunk").orderBy(order)
     tagged = rows.withColumn("_lag", F.lag(carried).over(in_chunk))
     # the window orders null `order` values first, so the last row is the one with the largest
     # non-null order, or any row of a chunk whose rows all lack one
@@ -48,14 +50,14 @@ def pair_with_previous(
         for i, c in enumerate(carry)
     ]
     last_row = F.struct(*[F.col(f"_last{i}").alias(c) for i, c in enumerate(carry)])
-    chunk_order = Window.partitionBy(key).orderBy(chunk)
-    last_of_chunk = rows.groupBy(key, chunk).agg(*last_values).select(
-        key, chunk, F.lag(last_row).over(chunk_order).alias("_prev_chunk_last")
+    chunk_order = Window.partitionBy(*key).orderBy("_chunk")
+    last_of_chunk = rows.groupBy(*key, "_chunk").agg(*last_values).select(
+        *key, "_chunk", F.lag(last_row).over(chunk_order).alias("_prev_chunk_last")
     )
-    joined = tagged.join(last_of_chunk, [key, chunk], "left")
+    joined = tagged.join(last_of_chunk, [*key, "_chunk"], "left")
     prev = F.coalesce(F.col("_lag"), F.col("_prev_chunk_last"))
     return joined.select(
-        *rows.columns,
+        *own,
         *[prev[c].alias(f"prev_{c}") for c in carry],
         prev.isNotNull().alias("has_prev"),
     )
@@ -152,6 +154,33 @@ def reporting_gaps(samples: DataFrame, gap_ms: int = 300_000) -> DataFrame:
     )
 
 
+def high_memory_episodes(samples: DataFrame, threshold: float = 80.0) -> DataFrame:
+    """The longest runs of a container's consecutive samples with memory usage at or above `threshold` percent.
+
+    Samples without a usable figure are skipped and end nothing, and neither does silence. Episodes
+    are numbered per container by counting their first samples: within each hour, and from one summary
+    row per hour for the hours before it, so a busy container is split by hour here too.
+    """
+    percent = F.col("container_memory_usage_percent")
+    known = samples.where(percent.isNotNull() & ~F.isnan(percent)).withColumn("high", percent >= threshold)
+    high = pair_with_previous(known, ["high"]).where("high").select(
+        "idContainer", "timestamp", "window_start", "last_arrival", percent.alias("percent"),
+        (~F.coalesce("prev_high", F.lit(False))).cast("long").alias("first"), floor_to(F.col("window_start"), 3600).alias("hour"),
+    )
+    hours = high.groupBy("idContainer", "hour").agg(F.sum("first").alias("started"))
+    earlier = Window.partitionBy("idContainer").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("idContainer", "hour", F.coalesce(F.sum("started").over(earlier), F.lit(0)).alias("before"))
+    in_hour = Window.partitionBy("idContainer", "hour").orderBy("last_arrival")
+    numbered = high.withColumn("started", F.sum("first").over(in_hour)).join(hours, ["idContainer", "hour"])
+    start, end = (f(F.struct("timestamp", "window_start"), "last_arrival") for f in (F.min_by, F.max_by))
+    return numbered.groupBy("idContainer", (F.col("before") + F.col("started")).alias("episode")).agg(
+        start.alias("start"), end.alias("end"), F.count("*").alias("samples"), F.max("percent").alias("peak_percent")
+    ).select(
+        "idContainer", F.col("start.timestamp").alias("start_timestamp"), F.col("start.window_start").alias("start_window"),
+        F.col("end.timestamp").alias("end_timestamp"), "samples", "peak_percent",
+    )
+
+
 def same_reset_epoch(paired: DataFrame, period_ms: int | None) -> DataFrame:
     """Keep pairs whose two samples' last record times fall in the same reset period."""
     if period_ms is None:

@@ -38,6 +38,11 @@ def fragments(records: DataFrame, keep_metrics: tuple[str, ...] | None = None) -
     return accepted_of(classified_records(records, keep_metrics))
 
 
+def keyed_fragments(records: DataFrame, keep_metrics: tuple[str, ...] | None = None) -> DataFrame:
+    """fragments, each with its record's key."""
+    return accepted_of(classify_fragments(records.select("topic", "partition", "offset", "record_ts", "key", "value"), keep_metrics))
+
+
 def parse_metrics(records: DataFrame) -> DataFrame:
     """One row per distinct position whose JSON fragment is accepted.
 

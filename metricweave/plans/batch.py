@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import COUNTERS_TOPIC, METRICS_TOPIC, NEEDED_METRICS, NORMALIZER_GROUP, SUMMER_GROUP
 from ..functions.cpu import figure_kind
 from ..functions.windows import floor_to
-from ..operators import merge, parse, sums
+from ..operators import merge, parse, series, sums
 from ..operators.encode import encode_normalized, encode_sums
 from ..operators.pairing import (
     counter_resets,
     cpu_usage_percent,
+    high_memory_episodes,
     limit_changes,
     previous_sample,
     reporting_gaps,
@@ -20,8 +23,10 @@ from ..operators.pairing import (
 )
 from ..operators.project import project_metrics
 from ..sources import envelope, offsets
-from ..sources.tables import read_table
+from ..session import checkpoint_dir
+from ..sources.tables import read_table, table_path
 from . import normalize as norm
+from .jobs import archive_series
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +190,11 @@ def silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting_gaps(_known_samples(spark, data_dir))
 
 
+def memory_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches during which a container's memory usage was at 80 percent of its limit or more."""
+    return high_memory_episodes(_known_samples(spark, data_dir))
+
+
 def restarted_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive samples where cumulative CPU usage fell as time moved on (a restart)."""
     return counter_resets(_known_samples(spark, data_dir))
@@ -294,6 +304,21 @@ def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sums.latest_window_totals(read_table(spark, data_dir, "window_totals"))
 
 
+def totals_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sum sink's current totals compared with totals recomputed from the records."""
+    return sums.reconcile_totals(current_totals(spark, data_dir), sums_per_window(spark, data_dir))
+
+
+def error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's error rate over hours that slide by five minutes."""
+    return sums.service_error_rates(_counters(spark, data_dir))
+
+
+def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a counter was far from its usual total for that time of day, or fell silent."""
+    return sums.counter_anomalies(sums_hourly(spark, data_dir))
+
+
 def _new_counter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = offsets.current_commits(read_table(spark, data_dir, "consumer_offsets"), SUMMER_GROUP, COUNTERS_TOPIC)
     return offsets.uncommitted(_counters(spark, data_dir), commits)
@@ -313,6 +338,30 @@ def lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---- time series ------------------------------------------------------------------------------
+
+
+def archived_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric's time series, archived as a table stored by day and read back from there."""
+    path = f"{checkpoint_dir(spark)}/series-{uuid4()}"
+    return archive_series(spark, table_path(data_dir, "metric_records"), path).drop("day")
+
+
+def metric_increases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly increases of the cumulative metrics, such as network bytes, across counter restarts."""
+    return series.hourly_increases(series.metric_series(_frags(spark, data_dir)))
+
+
+def memory_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each container's memory usage a day ahead, from the trend of its last day."""
+    return series.memory_forecast(series.metric_series(_frags(spark, data_dir, keep=(series.MEMORY_PERCENT,))))
+
+
+def host_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory used and allowed on each host, minute by minute."""
+    return series.host_memory_timeline(parse.keyed_fragments(_metrics(spark, data_dir), keep_metrics=series.MEMORY))
+
+
 # ---- dashboards and estimates -----------------------------------------------------------------
 
 
