@@ -74,8 +74,9 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--every", help="keep running with this trigger interval, such as '1 minute'; "
                                             "without it the stream drains the available input and stops")
         if name == "sum-stream":
-            stream.add_argument("--mode", choices=("update", "append"), default="update")
+            stream.add_argument("--mode", choices=("update", "append", "each"), default="update")
         else:
+            stream.add_argument("--emit", choices=("final", "each"), default="final", help="a row per closed sample or per fragment")
             stream.add_argument("--reset-ms", type=int, default=RESET_MS, help="0 disables the reset")
             stream.add_argument("--formula", choices=("literal", "rate"), default="literal")
     return parser
@@ -111,7 +112,7 @@ def main(argv: list[str] | None = None) -> None:
         output = kafka.topic_writer(args.servers, args.output_topic) if args.output_topic else None
         shared = {"every": args.every, "window": args.window, "output": output}
         if args.job == "normalize-stream":
-            streams.run_normalizer_stream(spark, source, args.root, args.lateness, reset, args.formula, **shared)
+            streams.run_normalizer_stream(spark, source, args.root, args.lateness, reset, args.formula, emit=args.emit, **shared)
         else:
             streams.run_summer_stream(spark, source, args.root, args.mode, args.lateness, **shared)
     if getattr(args, "every", None):

@@ -123,15 +123,6 @@ def _is_copy(ordered) -> Column:
 def running_known(frags: DataFrame, size: str = WINDOW, names=NEEDED_METRICS) -> DataFrame:
     """Per accepted fragment, its sample's merged-so-far value of each of `names`."""
     rows = windowed(frags, size).repartition(*SAMPLE)
-    return running_merge(rows, names).where(~F.col("_copy")).drop("_copy", *[f"_has_{n}" for n in names])
-
-
-def running_merge(rows: DataFrame, names=NEEDED_METRICS) -> DataFrame:
-    """Running first-value merge of windowed rows per sample, in arrival order.
-
-    Adds one column per name (the merged-so-far value), `_has_<name>` (whether any row so far
-    carried the name, even with a null value) and `_copy` (the row repeats the previous arrival).
-    """
     ordered = Window.partitionBy(*SAMPLE).orderBy("arrival")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     firsts = {
@@ -141,16 +132,9 @@ def running_merge(rows: DataFrame, names=NEEDED_METRICS) -> DataFrame:
         ).over(running)
         for n in names
     }
-    return rows.select(
-        "partition",
-        "offset",
-        "record_ts",
-        "arrival",
-        *SAMPLE,
-        *[c["v"].alias(n) for n, c in firsts.items()],
-        *[c.isNotNull().alias(f"_has_{n}") for n, c in firsts.items()],
-        _is_copy(ordered).alias("_copy"),
-    )
+    values = [c["v"].alias(n) for n, c in firsts.items()]
+    running_rows = rows.select("partition", "offset", "record_ts", "arrival", *SAMPLE, *values, _is_copy(ordered).alias("_copy"))
+    return running_rows.where(~F.col("_copy")).drop("_copy")
 
 
 def rekey_windowed(merged: DataFrame) -> DataFrame:

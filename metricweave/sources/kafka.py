@@ -37,6 +37,11 @@ def kafka_payload(records: DataFrame) -> DataFrame:
     return records.select(F.col("key").cast("string"), F.col("value").cast("string"))
 
 
+def topic_payload(records: DataFrame, topic: str) -> DataFrame:
+    """(key, value) output records as records of `topic`: the shape of a topic, in a table or for the Kafka sink."""
+    return records.select(F.lit(topic).alias("topic"), F.col("key").cast("binary"), F.col("value").cast("binary"))
+
+
 def topic_writer(servers: str, topic: str):
     """A function that writes a micro-batch's (key, value) records to `topic`."""
     return lambda records: write_topic(records, servers, topic)

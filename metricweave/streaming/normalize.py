@@ -1,17 +1,18 @@
 """The normalizer and the fragment merge as streams.
 
 The merge is a streaming aggregation in append mode: a sample's merged row is final once the
-watermark (latest accepted record time minus the lateness) passes its window's end. Pairing runs
-per micro-batch in `foreachBatch` with the batch normalizer's own expressions, so a busy container
-is split by window there too. What the next micro-batch needs of earlier ones is one row per
-container (and, per fragment, the samples still open), in tables versioned by batch id: a replayed
-micro-batch reads the same state and rewrites the same output.
+watermark (latest accepted record time minus the lateness) passes its window's end. Per fragment,
+keyed state (keyed.py) holds the samples still open and emits their merges so far.
+
+Pairing runs per micro-batch in `foreachBatch` with the batch normalizer's own expressions, so a busy
+container is split by hour there too. What the next micro-batch needs of earlier ones is one row per
+container, in a table versioned by batch id: a replayed micro-batch reads the same state and rewrites
+the same output.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ..config import DEFAULT_LATENESS, NEEDED_METRICS, RESET_MS, WINDOW
 from ..functions.json_fragments import classify_fragments
 from ..functions.windows import tumbling
 from ..operators.encode import encode_normalized
-from ..operators.merge import SAMPLE, first_wins_fold, known_values, running_merge, windowed
+from ..operators.merge import first_wins_fold, known_values
 from ..plans.normalize import OUTPUT, merge_state, normalize_samples
 from ..sources.envelope import arrival_key
 from .runner import VersionPruner, read_batches, write_output_records
@@ -35,7 +36,6 @@ NORMALIZED_SCHEMA = (
 )
 EACH_SCHEMA = "partition INT, offset BIGINT, " + NORMALIZED_SCHEMA
 STATE_SCHEMA = "container_id STRING, timestamp BIGINT, metrics MAP<STRING,FLOAT>, record_ts TIMESTAMP"
-OPEN_SCHEMA = "idContainer STRING, timestamp BIGINT, window_start TIMESTAMP, metrics MAP<STRING,FLOAT>, seen_max TIMESTAMP"
 
 
 def accepted_stream(records: DataFrame, lateness: str, keep=None) -> DataFrame:
@@ -76,11 +76,9 @@ def streaming_known_samples(records: DataFrame, size: str = WINDOW, lateness: st
     return merged.withColumn("window_start", F.col("w.start")).drop("w")
 
 
-def _known_map(present: Callable[[str], Column] = lambda name: F.lit(True)) -> Column:
-    """The known metric columns as a map, with the names that are `present`."""
-    entries = F.array(*[F.struct(F.lit(n).alias("key"), F.col(n).alias("value"), present(n).alias("has")) for n in NEEDED_METRICS])
-    kept = F.filter(entries, lambda e: e["has"])
-    return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"], e["value"])))
+def _known_map() -> Column:
+    """The known metric columns as a map."""
+    return F.map_from_arrays(F.array(*map(F.lit, NEEDED_METRICS)), F.array(*NEEDED_METRICS))
 
 
 def _version_before(spark: SparkSession, path: str, schema: str, batch_id: int, first: DataFrame | None = None) -> DataFrame:
@@ -105,67 +103,33 @@ def _last_per_container(samples: DataFrame) -> DataFrame:
 
 
 def pairing_writer(output_path: str, state_path: str, reset_ms: int | None = RESET_MS, formula: str = "literal",
-                   records=None, saved_state: DataFrame | None = None):
-    """foreachBatch function: pair a micro-batch of final samples with the last samples before it.
+                   records=None, saved_state: DataFrame | None = None, each: bool = False, encode=encode_normalized):
+    """foreachBatch function: pair a micro-batch of samples with the last samples before it.
+
+    The samples are final ones or, with `each`, what every fragment emitted; then rows name their fragment.
 
     Each batch writes a new state version; versions no batch can read any more are removed.
     `saved_state` precedes the first batch. `records` also gets the normalized rows as output
-    records (see write_output_records).
+    records, made by `encode` (see write_output_records).
     """
+    extra = ("partition", "offset") if each else ()
     pruner: list[VersionPruner] = []
 
     def write(samples: DataFrame, batch_id: int) -> None:
         spark = samples.sparkSession
         if not pruner:
             pruner.append(VersionPruner(spark, state_path))
+        if each:
+            samples = samples.withColumn("last_arrival", arrival_key()).withColumnRenamed("record_ts", "last_record_ts")
         samples = samples.persist()
         state = _version_before(spark, state_path, STATE_SCHEMA, batch_id, saved_state)
-        rows = normalize_samples(samples, reset_ms, formula, state=state).select(*OUTPUT)
+        rows = normalize_samples(samples, reset_ms, formula, extra, state).select(*extra, *OUTPUT)
         _write_version(rows, output_path, batch_id)
         if records is not None:
             written = spark.read.schema(NORMALIZED_SCHEMA).parquet(os.path.join(output_path, f"batch_id={batch_id}"))
-            write_output_records(encode_normalized(written), records, batch_id)
+            write_output_records(encode(written), records, batch_id)
         _write_version(merge_state(state, _last_per_container(samples)), state_path, batch_id)
         samples.unpersist()
         pruner[0].written(batch_id)
 
     return write
-
-
-def each_writer(output_path: str, state_path: str, size: str = WINDOW, lateness: str = DEFAULT_LATENESS,
-                reset_ms: int | None = RESET_MS, formula: str = "literal"):
-    """foreachBatch function of the per-fragment normalizer.
-
-    State, versioned by batch id: the open samples' merges so far (dropped once their window's end
-    is `lateness` behind the latest record time seen) and each container's last emission.
-    """
-    open_path, last_path = os.path.join(state_path, "open"), os.path.join(state_path, "last")
-    pruner: list[VersionPruner] = []
-
-    def write(frags: DataFrame, batch_id: int) -> None:
-        spark = frags.sparkSession
-        if not pruner:
-            pruner.append(VersionPruner(spark, open_path, last_path))
-        opened = _version_before(spark, open_path, OPEN_SCHEMA, batch_id)
-        last = _version_before(spark, last_path, STATE_SCHEMA, batch_id)
-        fresh = windowed(frags, size).select("partition", "offset", "record_ts", "arrival", *SAMPLE, "metrics")
-        # an open sample's merge so far comes before all its new fragments: it has no arrival
-        merged = running_merge(fresh.unionByName(opened.drop("seen_max"), allowMissingColumns=True)).checkpoint(eager=True)
-        emissions = merged.where(F.col("offset").isNotNull() & ~F.col("_copy")).withColumnsRenamed(
-            {"record_ts": "last_record_ts", "arrival": "last_arrival"}
-        ).drop("_copy", *[f"_has_{n}" for n in NEEDED_METRICS])
-        rows = normalize_samples(emissions, reset_ms, formula, extra=("partition", "offset"), state=last)
-        _write_version(rows.select("partition", "offset", *OUTPUT), output_path, batch_id)
-
-        so_far = F.struct(_known_map(lambda n: F.col(f"_has_{n}")).alias("metrics"))
-        newest = F.max_by(so_far, F.coalesce("arrival", F.lit(-1).cast("decimal(38,0)")))
-        still = merged.groupBy(*SAMPLE).agg(newest.alias("m")).select(*SAMPLE, "m.metrics")
-        seen = max((t for t in (merged.agg(F.max("record_ts")).first()[0], opened.agg(F.max("seen_max")).first()[0]) if t), default=None)
-        seen_max = F.lit(seen).cast("timestamp")
-        if seen is not None:
-            still = still.where(tumbling(F.col("window_start"), size)["end"] > seen_max - F.expr(f"INTERVAL {lateness}"))
-        _write_version(still.withColumn("seen_max", seen_max), open_path, batch_id)
-        _write_version(merge_state(last, _last_per_container(emissions)), last_path, batch_id)
-        pruner[0].written(batch_id)
-
-    return write
