@@ -5,8 +5,8 @@ Turns are written one after another as
     [INST] role [/INST]text</s>
 
 and every assistant turn becomes an example: the transcript before it is the context, and only its
-own text is trained on. Examples point into the transcript, so a long conversation is stored once
-and not once per reply. Control strings inside texts are escaped with a backslash after their first
+own text is trained on. Contexts are cut from the transcript where examples are made and are never
+shuffled. Control strings inside texts are escaped with a backslash after their first
 character, and can be restored.
 
 Everything here is DataFrame functions. Transcripts are kept in parts of PART_TURNS turns.
@@ -15,6 +15,7 @@ Everything here is DataFrame functions. Transcripts are kept in parts of PART_TU
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 PART_TURNS = 256
@@ -64,20 +65,20 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 
 def reply_examples(parts: DataFrame) -> DataFrame:
-    """One row per assistant turn: its part, the place of the trainable text, and that text.
+    """One example per assistant turn: conv_id, part, reply, context and target, the only text to train on.
 
-    The context is everything before start: the earlier parts and the beginning of this one.
+    The context is everything written before the target: all earlier parts and the beginning of its own.
     """
-    each = parts.select("conv_id", "part", "text", F.posexplode("replies").alias("reply", "at"))
-    text = F.substring(F.col("text"), F.col("at.start") + 1, F.col("at.end") - F.col("at.start"))
-    return each.select("conv_id", "part", "reply", F.col("at.start").alias("start"), F.col("at.end").alias("end"), text.alias("target"))
-
-
-def example_text(parts: DataFrame, examples: DataFrame) -> DataFrame:
-    """Examples with their context within their own part written out, for tokenizing."""
-    whole = parts.select("conv_id", "part", F.col("text").alias("transcript"))
-    same = F.col("e.conv_id").eqNullSafe(F.col("p.conv_id")) & F.col("e.part").eqNullSafe(F.col("p.part"))
-    return examples.alias("e").join(whole.alias("p"), same).select("e.*", F.expr("left(p.transcript, e.start)").alias("context"))
+    earlier = W.partitionBy("conv_id").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
+    whole = parts.withColumn("before", F.array_join(F.collect_list("text").over(earlier), ""))
+    each = whole.select("conv_id", "part", "before", "text", F.posexplode("replies").alias("reply", "at"))
+    return each.select(
+        "conv_id",
+        "part",
+        "reply",
+        F.concat("before", F.left("text", F.col("at.start"))).alias("context"),
+        F.substring(F.col("text"), F.col("at.start") + 1, F.col("at.end") - F.col("at.start")).alias("target"),
+    )
 
 
 def in_order(value: Column, *order: str) -> Column:
@@ -90,7 +91,7 @@ def read_back(parts: DataFrame) -> DataFrame:
     """What the transcripts say, per conversation: digests of all turns and of the trainable text.
 
     turns_sha256 covers role, newline, text and newline of each turn; loss_sha256 the texts of all
-    examples, one after another. A conversation without assistant turns has no trainable text.
+    examples, one after another, and context_chars adds up their contexts. A conversation without assistant turns has no trainable text.
     """
     pieces = F.split("text", "</s>")
     turn = F.transform(
@@ -111,9 +112,9 @@ def read_back(parts: DataFrame) -> DataFrame:
     trained = (
         reply_examples(parts)
         .groupBy("conv_id", "part")
-        .agg(in_order(unescape(F.col("target")), "reply").alias("target"))
+        .agg(in_order(unescape(F.col("target")), "reply").alias("target"), F.count("*").alias("n"), F.sum(F.length("context")).alias("chars"))
         .groupBy(F.col("conv_id").alias("trained_id"))
-        .agg(in_order(F.col("target"), "part").alias("target"))
+        .agg(in_order(F.col("target"), "part").alias("target"), F.sum("n").alias("n_examples"), F.sum("chars").alias("context_chars"))
     )
     target = F.coalesce("target", F.lit(""))
     return whole.join(trained, F.col("conv_id").eqNullSafe(F.col("trained_id")), "left").select(
@@ -123,6 +124,7 @@ def read_back(parts: DataFrame) -> DataFrame:
         F.length(target).cast("long").alias("loss_chars"),
         F.sha2(target, 256).alias("loss_sha256"),
         "formatted_chars",
+        *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_examples", "context_chars")),
     )
 
 

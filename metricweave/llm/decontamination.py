@@ -1,15 +1,18 @@
-"""Benchmark passages in documents, found by shared q-grams and extended through edits.
-
-Any part of a benchmark item counts, wherever it begins, if it is REGION letters long. A part that
-survives in a document with few edits still has a run of Q letters without any, so looking up the
-q-grams of all items misses none. Every run is extended to both sides, one edit after another, to
-see whether it belongs to a long enough region. Only letters and digits count, in lower case, so
+"""Benchmark passages in documents, by counting shared q-grams along diagonals and aligning what is left.
+
+Any part of a benchmark item counts, wherever it begins, if it is REGION letters long. An edit
+destroys at most Q of a part's q-grams and shifts what follows by one place, so a part with few edits
+still shares many q-grams with the text, all near one diagonal (place in the text less place in the
+item). Shared q-grams are counted in overlapping bands of diagonals; where too few lie close together
+there can't be a match. What is left is aligned within its band, one edit after another, to see
+whether it belongs to a long enough region. Only letters and digits count, in lower case, so
 that spacing and punctuation cost no edits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,11 +21,13 @@ from pyspark.sql import functions as F
 from .text import add_columns, map_rows, unused
 
 #: Bytes of a q-gram.
-Q = 16
+Q = 12
 #: Bytes of an item that make a leak (about 13 words); of a shorter item, all of it.
 REGION = 60
 #: Edits allowed per byte of a region.
 EDIT_SHARE = 0.05
+#: Diagonals of a band. Bands overlap by half, so those that few edits can shift to are in one together.
+BAND = 8
 #: Bytes looked at on each side of a run. Longer regions hold shorter ones with no more edits per byte.
 REACH = 128
 MOST_EDITS = int(EDIT_SHARE * REACH)
@@ -46,7 +51,8 @@ def grams(data: np.ndarray) -> np.ndarray:
     while size < 8:
         value = value[:-size] | value[size:] << np.uint64(8 * size)
         size *= 2
-    return value[:-8] * np.uint64(0x9E3779B97F4A7C15) + (value[8:] ^ value[:-8] >> np.uint64(29))
+    first, last = value[: 8 - Q], value[Q - 8 :]
+    return first * np.uint64(0x9E3779B97F4A7C15) + (last ^ first >> np.uint64(29))
 
 
 def edits_allowed(size: int) -> int:
@@ -54,6 +60,38 @@ def edits_allowed(size: int) -> int:
     return min(int(EDIT_SHARE * size), (size - Q) // Q)
 
 
+@lru_cache(maxsize=None)
+def least_shared(length: int) -> int:
+    """Shared q-grams that some REGION bytes of any allowed region hold at least, for an item of this length.
+
+    A region of n places for q-grams loses Q of them to each edit; what it keeps lies in few windows.
+    """
+    window, least = REGION - Q + 1, REGION
+    for size in range(min(length, REGION), min(length, 2 * REACH) + 1):
+        places = size - Q + 1
+        shared = places - Q * edits_allowed(size)
+        least = min(least, max(-(-shared // max(-(-places // window), 1)), shared - max(places - window, 0)))
+    return max(least, 1)
+
+
+def dense(owner: np.ndarray, at: np.ndarray, place: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Which shared q-grams lie, in one of their bands, among enough others within REGION bytes of the item."""
+    kept = np.zeros(len(at), bool)
+    for shift in (0, BAND // 2):
+        band = (at - place + shift) // BAND
+        order = np.lexsort((place, band, owner))
+        o, b, p, least = owner[order], band[order], place[order], needed[owner[order]]
+        last = np.arange(len(o)) + least - 1  # where enough would have been counted
+        inside = np.minimum(last, len(o) - 1)
+        full = (last < len(o)) & (o[inside] == o) & (b[inside] == b) & (p[inside] - p <= REGION - Q)
+        # every q-gram from the first to the last counted is part of the region
+        depth = np.zeros(len(o) + 1, int)
+        np.add.at(depth, np.flatnonzero(full), 1)
+        np.add.at(depth, last[full] + 1, -1)
+        kept[order[depth[:-1].cumsum() > 0]] = True
+    return kept
+
+
 class PassageIndex:
     """The q-grams of one block of benchmark items."""
 
@@ -69,6 +107,7 @@ class PassageIndex:
         self.shift = np.uint64(64 - max(16, int(len(codes) * 16).bit_length()))
         self.present = np.zeros(1 << (64 - int(self.shift)), bool)
         self.present[self.slot(self.codes)] = True
+        self.needed = np.array([least_shared(min(len(own), 2 * REACH)) for own in self.letters], int)
 
     def slot(self, codes: np.ndarray) -> np.ndarray:
         return (codes * np.uint64(0xD6E8FEB86659FD93)) >> self.shift
@@ -88,7 +127,11 @@ class PassageIndex:
         entry = np.repeat(last - times.cumsum(), times) + np.arange(len(at))
         best: dict[int, tuple[int, int, int]] = {}
         text_letters = own.tobytes()
-        for item, start, place, size in runs(self.owner[entry], at, self.place[entry]):
+        owner, in_item = self.owner[entry], self.place[entry]
+        kept = dense(owner, at, in_item, self.needed)
+        if not kept.any():
+            return []
+        for item, start, place, size in runs(owner[kept], at[kept], in_item[kept]):
             known = best.get(item)
             if known and known[0] <= start and start + size <= known[1]:
                 continue

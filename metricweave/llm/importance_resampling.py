@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.envelope import with_sequence
-from .text import map_rows, unused
+from .text import map_rows, reliable, unused
 
 BUCKETS, PERCENT, LEAST_WORDS, SEED = 10_000, 25, 20, 7
 #: Bytes that are searched at once; longer texts are cut where a word starts.
@@ -125,7 +125,7 @@ def selection_ranks(docs: DataFrame, target: DataFrame, percent: int = PERCENT,
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     chance = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296
     score = F.col("weight") + F.floor(-1000 * F.log(-F.log(chance)))
-    scored = weighed.select("*", score.alias("score"), (F.col("n_words") < least_words).alias("short"), (-score).alias("low"))
+    scored = reliable(weighed).select("*", score.alias("score"), (F.col("n_words") < least_words).alias("short"), (-score).alias("low"))
     ranked = with_sequence(scored, ("short", "low", "doc_id"), "rank")
     drawn = percent * ranked.where("not short").count() // 100
     return ranked.select("doc_id", "n_words", "n_features", "weight", "score", F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank"))

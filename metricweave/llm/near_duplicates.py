@@ -32,7 +32,7 @@ MISSED = 5e-5
 #: Members up to which a bucket is compared pair by pair.
 SMALL = 12
 #: Members of a family that are compared with each other at once.
-BLOCK = 1024
+BLOCK = 512
 
 
 def shingles(text: str | None) -> np.ndarray:
