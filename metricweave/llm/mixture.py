@@ -6,16 +6,18 @@ quotas: at every node the blocks of each source are dealt to the two halves of t
 multivariate hypergeometric draw, as if all blocks were shuffled together, until each shard has its
 own exact quotas. Shards take disjoint blocks and shuffle their documents locally.
 
-Only one row per source ever reaches the driver.
+Only one row per source ever reaches the driver. Tasks walk down the tree to the shards of their own
+documents, drawing each node from its own seed, so no list of shards exists anywhere.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import count
 from math import gcd
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 #: Words (and documents) of a block, and words of an output shard.
 BLOCK_WORDS, BLOCK_DOCS, SHARD_WORDS = 500_000, 100_000, 5_000_000
+#: Partitions of the mix at most; with more shards than that, each partition holds several whole ones.
+PARTITIONS = 50_000
+#: Nodes of the splitting tree that a task remembers. Others are drawn again.
+KNOWN_NODES = 100_000
 SEED = 17
 
 
@@ -47,14 +53,43 @@ def target_words(sizes: list[int], weights: tuple[float, ...] = WEIGHTS, most: i
     return target.tolist()
 
 
-def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
-    """Deal each source's blocks out to shards of equal size (or one more); a row per shard."""
-    if shards == 1:
-        return quotas[None]
-    left = shards // 2
-    total = int(quotas.sum())
-    drawn = rng.multivariate_hypergeometric(quotas, total * left // shards, method="marginals")
-    return np.concatenate([split_quotas(drawn, left, rng), split_quotas(quotas - drawn, shards - left, rng)])
+class SplittingTree:
+    """Deals each source's drawn blocks to shards of equal size (or one more).
+
+    A node covers a run of shards and knows how many blocks of each source they share. Its left half
+    takes the first of them, as many as a draw seeded by the node says.
+    """
+
+    def __init__(self, quotas: list[int], shards: int, seed: int):
+        self.quotas, self.shards, self.seed = np.array(quotas, np.int64), shards, seed
+        self.drawn: dict[tuple[int, int], np.ndarray] = {}
+
+    def left_quotas(self, first: int, shards: int, quotas: np.ndarray) -> np.ndarray:
+        """What the left half takes of the quotas of the node that covers `shards` shards from `first` on."""
+        if (known := self.drawn.get((first, shards))) is None:
+            rng = np.random.default_rng((self.seed, first, shards))
+            taken = int(quotas.sum()) * (shards // 2) // shards
+            known = rng.multivariate_hypergeometric(quotas, taken, method="marginals")
+            if len(self.drawn) < KNOWN_NODES:
+                self.drawn[first, shards] = known
+        return known
+
+    def shard_of(self, source: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """The shards of some blocks, each given by its source's number and its slot among the source's blocks."""
+        found = np.zeros(len(slot), np.int64)
+        nodes = [(0, self.shards, self.quotas, np.arange(len(slot)), slot)]
+        while nodes:
+            first, shards, quotas, rows, slots = nodes.pop()
+            if shards == 1:
+                found[rows] = first
+            elif len(rows):
+                half = shards // 2
+                left = self.left_quotas(first, shards, quotas)
+                own = left[source[rows]]
+                here = slots < own
+                nodes.append((first, half, left, rows[here], slots[here]))
+                nodes.append((first + half, shards - half, quotas - left, rows[~here], (slots - own)[~here]))
+        return found
 
 
 @dataclass
@@ -70,13 +105,16 @@ class SourcePlan:
     cut_block: int = -1
     cut_place: int = 0
     cut_words: int = 0  # taken of the document at the cut
-    step: int = 1  # deals a source's drawn blocks to the shards in permuted order
-    bounds: list[int] = field(default_factory=list)  # drawn blocks up to and with each shard
 
     @property
     def drawn(self) -> int:
         return self.rounds * self.blocks + self.cut_block + 1
 
+    @property
+    def step(self) -> int:
+        """Numbers the source's drawn blocks in permuted order: a factor that shares no divisor with their number."""
+        return next(s for s in count(max(1, round(self.drawn * 0.618))) if gcd(s, max(self.drawn, 1)) == 1)
+
 
 def place(docs: DataFrame, seed: int) -> Column:
     """A document's place in the permuted order of its source."""
@@ -84,8 +122,8 @@ def place(docs: DataFrame, seed: int) -> Column:
 
 
 def plan_table(docs: DataFrame, plans: list[SourcePlan]) -> DataFrame:
-    rows = [(p.source, p.size, p.target, p.blocks, p.rounds, p.rest, p.cut_block, p.cut_place, p.cut_words, max(p.drawn, 1), p.step, p.bounds) for p in plans]
-    names = "mixed_source string, source_size long, target double, blocks long, rounds long, rest long, cut_block long, cut_place long, cut_words long, drawn long, step long, bounds array<long>"
+    rows = [(p.source, i, p.size, p.target, p.blocks, p.rounds, p.rest, p.cut_block, p.cut_place, p.cut_words, max(p.drawn, 1), p.step) for i, p in enumerate(plans)]
+    names = "mixed_source string, number int, source_size long, target double, blocks long, rounds long, rest long, cut_block long, cut_place long, cut_words long, drawn long, step long"
     return F.broadcast(docs.sparkSession.createDataFrame(rows, names))  # a row per source, all from the driver
 
 
@@ -137,16 +175,6 @@ def planned(docs: DataFrame, plans: list[SourcePlan], seed: int, mix: str = "mix
     return joined.withColumn(mix, F.struct(f"{mix}.*", extra.alias("extra")))
 
 
-def deal_blocks(plans: list[SourcePlan], seed: int) -> int:
-    """Give every plan its quotas per shard; returns the number of shards."""
-    shards = int(sum(p.target for p in plans) // SHARD_WORDS) + 1
-    quotas = split_quotas(np.array([p.drawn for p in plans], np.int64), shards, np.random.default_rng(seed))
-    for p, own in zip(plans, quotas.T, strict=True):
-        p.bounds = own.cumsum().tolist()
-        p.step = next(s for s in count(max(1, round(p.drawn * 0.618))) if gcd(s, max(p.drawn, 1)) == 1)
-    return shards
-
-
 def draw_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = SEED) -> DataFrame:
     """The mixed corpus: the columns of docs, with shard and place, by which rows are dealt and sorted.
 
@@ -161,7 +189,13 @@ def draw_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: in
 def dealt_rows(docs: DataFrame, plans: list[SourcePlan], seed: int) -> DataFrame:
     """The rows that the plans draw, dealt to shards and shuffled there."""
     mix, drawn = unused(docs, "mix"), unused(docs, "drawn")
-    shards = deal_blocks(plans, seed) if plans else 1
+    shards = int(sum(p.target for p in plans) // SHARD_WORDS) + 1
+    tree = SplittingTree([p.drawn for p in plans], shards, seed)
+
+    @F.pandas_udf("long")
+    def shard_of(source: pd.Series, slot: pd.Series) -> pd.Series:
+        return pd.Series(tree.shard_of(source.to_numpy(), slot.to_numpy()))
+
     m = lambda c: F.col(f"{mix}.{c}")
     rounds = F.transform(
         F.sequence(F.lit(0).cast("long"), m("rounds")),
@@ -175,10 +209,11 @@ def dealt_rows(docs: DataFrame, plans: list[SourcePlan], seed: int) -> DataFrame
     text = F.when(r("words") < m("size"), F.array_join(words, " ")).otherwise(F.col("text"))
     dealt = each.select(
         *(text.alias(c) if c == "text" else F.col(c) for c in docs.columns),
-        F.size(F.filter(m("bounds"), lambda b: b <= slot)).alias("shard"),
+        shard_of(m("number"), slot).alias("shard"),
         F.xxhash64(F.lit(seed), m("place"), r("round")).alias("place"),
     )
-    return dealt.repartition(shards, "shard").sortWithinPartitions("shard", "place")
+    partitions = min(shards, PARTITIONS)
+    return dealt.repartitionById(partitions, F.pmod("shard", F.lit(partitions)).cast("int")).sortWithinPartitions("shard", "place")
 
 
 def mixture_counts(docs: DataFrame, seed: int = SEED) -> DataFrame:
