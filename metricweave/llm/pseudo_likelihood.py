@@ -4,67 +4,103 @@ A small network looks at the two words on each side of a hidden word and predict
 all words of a document, the conditional log-probabilities measure how much it reads like the rest
 of the corpus.
 
-Words are hashed to buckets, whose counts over the whole corpus fix the vocabulary: frequent buckets
-are output classes of their own, the rest share some. Training passes over all documents once, in
-rounds. In a round every partition trains its own copy of the network in numpy on its share of the
-documents, and Spark averages the copies by the words that they saw.
+A Spark table holds the count of every distinct word. The most frequent ones are predicted one by
+one, by a softmax in two steps: the commonest words and some groups, then the words of the group.
+For all others the network predicts that a rare word stands here, and the word's count gives its
+share of them. Counts of frequent words are sent to all tasks; the rest are joined.
+
+Training passes over all documents once, in rounds. In a round every partition trains its own copy
+of the network in numpy on its share of the documents, and Spark averages the copies by the words
+that they saw.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import map_rows, word_hashes
+from .text import map_rows, reliable, word_hashes
 
-BUCKETS = 1 << 16
-#: Words that are told apart as context, and classes that are predicted: frequent ones and shared ones.
-CONTEXT, FREQUENT, SHARED = 4096, 96, 32
+#: Words predicted in the first step, groups of others, and words of each group.
+SINGLE, GROUPS, MEMBERS = 64, 32, 256
+PREDICTED = SINGLE + GROUPS * MEMBERS
+#: Places for words that are told apart as context; the last known ones and the text's ends share one.
+CONTEXT = 4096
+#: Words whose counts every task holds, 16 bytes each.
+KNOWN = 1_000_000
 WIDTH = 16
 #: Places of the context words relative to the hidden one.
 WINDOW = (-2, -1, 1, 2)
 PAD = max(WINDOW)
 ROUNDS = 2
-BATCH = 4096
+#: Words of a training step, of a scoring step, and of a partition that are counted at once.
+BATCH, SCORED, COUNTED = 4096, 16_384, 2_000_000
 RATE = 0.1
 #: Values of one row when copies of the network are averaged.
 SLICE = 8192
 
 
-@dataclass
-class Vocabulary:
-    context: np.ndarray  # bucket to context word; 0 for rare ones, also used beyond the text's ends
-    classes: np.ndarray  # bucket to output class
-    share: np.ndarray  # log of the bucket's share of its class
-
-    @classmethod
-    def of(cls, counts: np.ndarray) -> Vocabulary:
-        order = np.argsort(-counts, kind="stable")
-        context = np.zeros(BUCKETS, np.int16)
-        context[order[: CONTEXT - 1]] = np.arange(1, CONTEXT)
-        classes = FREQUENT + np.arange(BUCKETS) % SHARED
-        classes[order[:FREQUENT]] = np.arange(FREQUENT)
-        smooth = counts + 1.0
-        return cls(context, classes.astype(np.int16), np.log(smooth / np.bincount(classes, smooth)[classes]).astype(np.float32))
+def text_words(text: str | None) -> np.ndarray:
+    return word_hashes((text or "").encode(), fold_case=True)
 
 
-def buckets(text: str | None) -> np.ndarray:
-    return (word_hashes((text or "").encode(), fold_case=True) >> np.uint64(48)).astype(np.int64)
+class Vocabulary:
+    """Numbers words by their count, the commonest first, from the counts of the known ones."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
+        order = np.lexsort((words, -counts))
+        named, others = order[:PREDICTED], order[PREDICTED:]
+        self.counts = counts[named]
+        self.rare = max(total - int(self.counts.sum()), 1)  # occurrences of all words that aren't predicted
+        by_word = np.argsort(words[named])
+        self.named, self.numbers = words[named][by_word], by_word.astype(np.int32)
+        by_word = others[np.argsort(words[others])]
+        self.others, self.shares = words[by_word], np.log(counts[by_word] / self.rare)
+
+    @staticmethod
+    def find(table: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words stand in a sorted table, and which of them do."""
+        at = np.searchsorted(table, words)
+        found = at < len(table)
+        found[found] = table[at[found]] == words[found]
+        return at, found
+
+    def number(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word; PREDICTED for those that aren't predicted one by one."""
+        at, found = self.find(self.named, words)
+        numbers = np.full(len(words), PREDICTED)
+        numbers[found] = self.numbers[at[found]]
+        return numbers
+
+
+def softmax(odds: np.ndarray) -> np.ndarray:
+    odds -= odds.max(axis=1, keepdims=True)
+    np.exp(odds, out=odds)
+    odds /= odds.sum(axis=1, keepdims=True)
+    return odds
+
+
+def classes(numbers: np.ndarray) -> np.ndarray:
+    """What the first step predicts for numbered words: themselves, their group, or a rare word."""
+    return np.where(numbers < SINGLE, numbers, np.where(numbers < PREDICTED, SINGLE + (numbers - SINGLE) % GROUPS, SINGLE + GROUPS))
 
 
 class Network:
-    """One hidden layer between the context words' vectors and the output classes."""
-
-    shapes = {"vectors": (len(WINDOW) * CONTEXT, WIDTH), "bias": (WIDTH,), "out": (WIDTH, FREQUENT + SHARED), "out_bias": (FREQUENT + SHARED,)}
-
-    def __init__(self, flat: np.ndarray | None = None):
-        if flat is None:
-            rng = np.random.default_rng(5)
-            flat = np.concatenate([(rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s)).ravel() for s in self.shapes.values()])
+    """One hidden layer between the context words' vectors and the two steps of the prediction."""
+
+    shapes = {
+        "vectors": (len(WINDOW) * CONTEXT, WIDTH),
+        "bias": (WIDTH,),
+        "out": (WIDTH, SINGLE + GROUPS + 1),
+        "out_bias": (SINGLE + GROUPS + 1,),
+        "words": (GROUPS, WIDTH, MEMBERS),
+        "words_bias": (GROUPS, MEMBERS),
+    }
+
+    def __init__(self, flat: np.ndarray):
         at, self.flat = 0, flat.astype(np.float32)
         for name, shape in self.shapes.items():
             size = int(np.prod(shape))
@@ -72,21 +108,56 @@ class Network:
             at += size
         self.seen = {n: np.full(s if n != "vectors" else s[:1], 1e-6, np.float32) for n, s in self.shapes.items()}
 
+    @classmethod
+    def untrained(cls, vocabulary: Vocabulary) -> Network:
+        """Random vectors; the biases predict every word as often as it occurs."""
+        rng = np.random.default_rng(5)
+        made = cls(np.concatenate([rng.normal(0, 0.1, int(np.prod(s))) for s in cls.shapes.values()]))
+        counts = np.full(PREDICTED, 1e-3)
+        counts[: len(vocabulary.counts)] = vocabulary.counts
+        grouped = counts[SINGLE:].reshape(MEMBERS, GROUPS).T
+        made.bias[...] = 0
+        made.out_bias[...] = np.log(np.concatenate([counts[:SINGLE], grouped.sum(axis=1), [vocabulary.rare]]))
+        made.words_bias[...] = np.log(grouped)
+        return made
+
     def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and class probabilities for rows of context words (one column per place)."""
+        """Hidden layer and first-step probabilities for rows of context words (one column per place)."""
         hidden = np.tanh(self.vectors[context].sum(axis=1) + self.bias)
-        odds = hidden @ self.out + self.out_bias
-        odds -= odds.max(axis=1, keepdims=True)
-        np.exp(odds, out=odds)
-        odds /= odds.sum(axis=1, keepdims=True)
-        return hidden, odds
-
-    def train(self, context: np.ndarray, target: np.ndarray) -> None:
+        return hidden, softmax(hidden @ self.out + self.out_bias)
+
+    def grouped(self, hidden: np.ndarray, numbers: np.ndarray, target: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, tuple]]:
+        """Per group: its rows, the probabilities of its words there, and the places of the right ones."""
+        order = np.argsort(target, kind="stable")
+        bounds = np.searchsorted(target[order], np.arange(SINGLE, SINGLE + GROUPS + 1))
+        for group in np.flatnonzero(np.diff(bounds)):
+            rows = order[bounds[group] : bounds[group + 1]]
+            chance = softmax(hidden[rows] @ self.words[group] + self.words_bias[group])
+            yield group, rows, chance, (np.arange(len(rows)), (numbers[rows] - SINGLE) // GROUPS)
+
+    def log_chances(self, context: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Log-probability of each hidden word, or of any rare word where it isn't predicted itself."""
+        hidden, chance = self.predict(context)
+        target = classes(numbers)
+        found = chance[np.arange(len(target)), target].astype(np.float64)
+        for _, rows, inside, right in self.grouped(hidden, numbers, target):
+            found[rows] *= inside[right]
+        return np.log(np.maximum(found, 1e-30))
+
+    def train(self, context: np.ndarray, numbers: np.ndarray) -> None:
         """One step of gradient descent, scaled by past gradients."""
         hidden, error = self.predict(context)
+        target = classes(numbers)
         error[np.arange(len(target)), target] -= 1
         error /= len(target)
-        back = (error @ self.out.T) * (1 - hidden * hidden)
+        back = error @ self.out.T
+        for group, rows, inside, right in self.grouped(hidden, numbers, target):
+            inside[right] -= 1
+            inside /= len(target)
+            back[rows] += inside @ self.words[group].T
+            self.step("words", hidden[rows].T @ inside, group)
+            self.step("words_bias", inside.sum(axis=0), group)
+        back *= 1 - hidden * hidden
         self.step("out", hidden.T @ error)
         self.step("out_bias", error.sum(axis=0))
         self.step("bias", back.sum(axis=0))
@@ -98,13 +169,13 @@ class Network:
             self.seen["vectors"][rows] += (change * change).mean(axis=1)
             self.vectors[rows] -= RATE * change / np.sqrt(self.seen["vectors"][rows])[:, None]
 
-    def step(self, name: str, change: np.ndarray) -> None:
-        self.seen[name] += change * change
-        getattr(self, name)[...] -= RATE * change / np.sqrt(self.seen[name])
+    def step(self, name: str, change: np.ndarray, part=...) -> None:
+        self.seen[name][part] += change * change
+        getattr(self, name)[part] -= RATE * change / np.sqrt(self.seen[name][part])
 
 
-def batches(texts: Iterator[np.ndarray], words: Vocabulary, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Context rows, the hidden words' buckets and each text's length, for whole texts of about `size` words together."""
+def batches(texts: Iterator[np.ndarray], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Context rows, the hidden words' numbers and each text's length, for whole texts of about `size` words together."""
     offsets = np.arange(len(WINDOW)) * CONTEXT
     gap = np.full(PAD, -1)
     held: list[np.ndarray] = []
@@ -113,7 +184,7 @@ def batches(texts: Iterator[np.ndarray], words: Vocabulary, size: int) -> Iterat
     def made() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         line = np.concatenate([gap, *(part for text in held for part in (text, gap))])
         place = np.flatnonzero(line >= 0)
-        context = np.where(line >= 0, words.context[line], 0)
+        context = np.where(line < CONTEXT - 1, line + 1, 0)
         return np.stack([context[place + w] for w in WINDOW], axis=1) + offsets, line[place], np.array([len(t) for t in held])
 
     for text in texts:
@@ -126,34 +197,56 @@ def batches(texts: Iterator[np.ndarray], words: Vocabulary, size: int) -> Iterat
         yield made()
 
 
-def count_buckets(docs: DataFrame) -> np.ndarray:
-    """How often each bucket's words occur in the corpus; one row per bucket reaches the driver."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """word (its hash) and n, how often it occurs in the corpus."""
 
     def rows(read: Iterator[tuple]) -> Iterator[tuple]:
-        total = np.zeros(BUCKETS, np.int64)
-        for (text,) in read:
-            np.add.at(total, buckets(text), 1)
-        for bucket in np.flatnonzero(total):
-            yield int(bucket), int(total[bucket])
-
-    counted = map_rows(docs.select("text"), rows, "bucket int, n long", 20_000).groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS, np.int64)
-    counts[counted["bucket"].to_numpy(int)] = counted["n"].to_numpy(int)
-    return counts
+        held, total = [], 0
 
+        def counted() -> tuple:
+            words, n = np.unique(np.concatenate(held), return_counts=True)
+            return words.view(np.int64), n
 
-def train_network(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> Network:
+        for (text,) in read:
+            held.append(text_words(text))
+            total += len(held[-1])
+            if total >= COUNTED:
+                yield counted()
+                held, total = [], 0
+        if total:
+            yield counted()
+
+    parts = map_rows(docs.select("text"), rows, "words array<long>, counts array<long>", 1)
+    each = parts.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "n")
+    return each.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def split_counts(counts: DataFrame, most: int) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of at most `most` frequent words, and the counts of all others."""
+    size = F.floor(8 * F.log2("n"))
+    sizes = counts.groupBy(size.alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).orderBy(F.desc("size")).collect()
+    least, held = 1 << 30, 0
+    for r in sizes:
+        if (held := held + r["words"]) > most:
+            break
+        least = r["size"]
+    known = counts.where(size >= least).toArrow()
+    words, n = (known[c].to_numpy().astype(np.int64) for c in ("word", "n"))
+    return Vocabulary(words.view(np.uint64), n, sum(r["n"] for r in sizes)), counts.where(size < least)
+
+
+def train_network(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Network:
     """Each document is trained on in one round, chosen by its id's hash."""
-    network = Network()
+    network = Network.untrained(vocabulary)
     for turn in range(rounds):
-        start = docs.sparkSession.sparkContext.broadcast((network.flat, words))
+        start = docs.sparkSession.sparkContext.broadcast((network.flat, vocabulary))
 
         def learn(read: Iterator[tuple], start=start) -> Iterator[tuple]:
-            flat, words = start.value
+            flat, vocabulary = start.value
             own, seen = Network(flat.copy()), 0
-            for context, hidden, _ in batches((buckets(text) for (text,) in read), words, BATCH):
+            for context, hidden, _ in batches((vocabulary.number(text_words(text)) for (text,) in read), BATCH):
                 for at in range(0, len(hidden), BATCH):
-                    own.train(context[at : at + BATCH], words.classes[hidden[at : at + BATCH]])
+                    own.train(context[at : at + BATCH], hidden[at : at + BATCH])
                 seen += len(hidden)
             if seen:
                 for i, at in enumerate(range(0, len(own.flat), SLICE)):
@@ -182,28 +275,40 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     Words are split at ASCII white space and compared in lower case. Texts without words, null ones
     included, have a log-likelihood of 0 and no score. Repeated rows count and score each time.
     """
-    words = Vocabulary.of(count_buckets(docs))
-    known = docs.sparkSession.sparkContext.broadcast((train_network(docs, words, rounds).flat, words))
+    counts = reliable(count_words(docs))
+    vocabulary, others = split_counts(counts, KNOWN)
+    known = docs.sparkSession.sparkContext.broadcast((train_network(docs, vocabulary, rounds).flat, vocabulary))
 
     def rows(read: Iterator[tuple]) -> Iterator[tuple]:
-        flat, words = known.value
-        network, ids = Network(flat), []
+        flat, vocabulary = known.value
+        network, ids, held = Network(flat), [], []
 
         def texts() -> Iterator[np.ndarray]:
             for doc_id, text in read:
                 ids.append(doc_id)
-                yield buckets(text)
-
-        for context, hidden, lengths in batches(texts(), words, BATCH):
-            logs = np.empty(len(hidden))
-            for at in range(0, len(hidden), BATCH):
-                part = hidden[at : at + BATCH]
-                chance = network.predict(context[at : at + BATCH])[1][np.arange(len(part)), words.classes[part]]
-                logs[at : at + BATCH] = np.log(np.maximum(chance, 1e-30)) + words.share[part]
-            sums = np.diff(np.concatenate([[0.0], logs.cumsum()])[np.concatenate([[0], lengths.cumsum()])])
-            for doc_id, n, total in zip(ids, lengths.tolist(), sums.tolist(), strict=True):
-                yield doc_id, n, total, total / n if n else None
+                held.append(text_words(text))
+                yield vocabulary.number(held[-1])
+
+        for context, hidden, lengths in batches(texts(), SCORED):
+            logs = np.concatenate([network.log_chances(context[at : at + SCORED], hidden[at : at + SCORED]) for at in range(0, max(len(hidden), 1), SCORED)])
+            rare = np.flatnonzero(hidden == PREDICTED)
+            words = np.concatenate(held)[rare]
+            at, found = vocabulary.find(vocabulary.others, words)
+            logs[rare[found]] += vocabulary.shares[at[found]]
+            rare, words = rare[~found], words[~found].view(np.int64)
+            ends = np.concatenate([[0], lengths.cumsum()])
+            sums, left = np.diff(np.concatenate([[0.0], logs.cumsum()])[ends]), np.searchsorted(rare, ends)
+            for i, doc_id in enumerate(ids):
+                yield doc_id, int(lengths[i]), float(sums[i]), words[left[i] : left[i + 1]]
             ids.clear()
+            held.clear()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs.select("doc_id", "text"), rows, f"doc_id {kind}, n_words long, log_likelihood double, score double")
+    scored = map_rows(docs.select("doc_id", "text"), rows, f"doc_id {kind}, n_words long, known double, others array<long>")
+    scored = reliable(scored).withColumn("row", F.monotonically_increasing_id())  # written, so rows keep their numbers
+    shares = scored.select("row", F.explode("others").alias("word")).join(others, "word")
+    shares = shares.groupBy(F.col("row").alias("of")).agg(F.sum(F.log(F.col("n") / vocabulary.rare)).alias("rest"))
+    total = F.col("known") + F.coalesce("rest", F.lit(0.0))
+    return scored.join(shares, F.col("row") == F.col("of"), "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("score")
+    )
