@@ -76,16 +76,16 @@ class Vocabulary:
         return numbers
 
 
-def softmax(odds: np.ndarray) -> np.ndarray:
-    odds -= odds.max(axis=1, keepdims=True)
-    np.exp(odds, out=odds)
-    odds /= odds.sum(axis=1, keepdims=True)
-    return odds
+def exponentials(odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """exp of each value, in place, and the sums of the rows. Biases are logs of shares, so none is large."""
+    np.exp(np.minimum(odds, 60, out=odds), out=odds)
+    return odds, odds @ np.ones(odds.shape[1], np.float32)
 
 
 def classes(numbers: np.ndarray) -> np.ndarray:
     """What the first step predicts for numbered words: themselves, their group, or a rare word."""
-    return np.where(numbers < SINGLE, numbers, np.where(numbers < PREDICTED, SINGLE + (numbers - SINGLE) % GROUPS, SINGLE + GROUPS))
+    grouped = np.where(numbers < PREDICTED, SINGLE + (numbers - SINGLE) % GROUPS, SINGLE + GROUPS)
+    return np.where(numbers < SINGLE, numbers, grouped).astype(np.int16)
 
 
 class Network:
@@ -117,43 +117,52 @@ class Network:
         counts[: len(vocabulary.counts)] = vocabulary.counts
         grouped = counts[SINGLE:].reshape(MEMBERS, GROUPS).T
         made.bias[...] = 0
-        made.out_bias[...] = np.log(np.concatenate([counts[:SINGLE], grouped.sum(axis=1), [vocabulary.rare]]))
-        made.words_bias[...] = np.log(grouped)
+        first = np.concatenate([counts[:SINGLE], grouped.sum(axis=1), [vocabulary.rare]])
+        made.out_bias[...] = np.log(first / first.sum())
+        made.words_bias[...] = np.log(grouped / grouped.sum(axis=1, keepdims=True))
         return made
 
-    def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and first-step probabilities for rows of context words (one column per place)."""
-        hidden = np.tanh(self.vectors[context].sum(axis=1) + self.bias)
-        return hidden, softmax(hidden @ self.out + self.out_bias)
+    def hidden(self, context: np.ndarray) -> np.ndarray:
+        """The hidden layer for rows of context words (one column per place)."""
+        total = self.bias + self.vectors[context[:, 0]]
+        for column in context.T[1:]:
+            total += self.vectors[column]
+        return np.tanh(total, out=total)
 
-    def grouped(self, hidden: np.ndarray, numbers: np.ndarray, target: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, tuple]]:
-        """Per group: its rows, the probabilities of its words there, and the places of the right ones."""
-        order = np.argsort(target, kind="stable")
-        bounds = np.searchsorted(target[order], np.arange(SINGLE, SINGLE + GROUPS + 1))
+    def grouped(self, hidden: np.ndarray, numbers: np.ndarray, target: np.ndarray) -> Iterator[tuple]:
+        """For words sorted by target, per group: its rows, exponentials and their sums, and the places of the right words."""
+        bounds = np.searchsorted(target, np.arange(SINGLE, SINGLE + GROUPS + 1, dtype=target.dtype))
         for group in np.flatnonzero(np.diff(bounds)):
-            rows = order[bounds[group] : bounds[group + 1]]
-            chance = softmax(hidden[rows] @ self.words[group] + self.words_bias[group])
-            yield group, rows, chance, (np.arange(len(rows)), (numbers[rows] - SINGLE) // GROUPS)
+            rows = slice(bounds[group], bounds[group + 1])
+            inside, sums = exponentials(hidden[rows] @ self.words[group] + self.words_bias[group])
+            yield group, rows, inside, sums, (np.arange(len(sums)), (numbers[rows] - SINGLE) // GROUPS)
 
     def log_chances(self, context: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """Log-probability of each hidden word, or of any rare word where it isn't predicted itself."""
-        hidden, chance = self.predict(context)
         target = classes(numbers)
-        found = chance[np.arange(len(target)), target].astype(np.float64)
-        for _, rows, inside, right in self.grouped(hidden, numbers, target):
-            found[rows] *= inside[right]
-        return np.log(np.maximum(found, 1e-30))
+        order = np.argsort(target, kind="stable")
+        numbers, target, hidden = numbers[order], target[order], self.hidden(context[order])
+        chance, sums = exponentials(hidden @ self.out + self.out_bias)
+        found = chance[np.arange(len(target)), target].astype(np.float64) / sums
+        for _, rows, inside, sums, right in self.grouped(hidden, numbers, target):
+            found[rows] *= inside[right] / sums
+        logs = np.empty(len(found))
+        logs[order] = np.log(np.maximum(found, 1e-30))
+        return logs
 
     def train(self, context: np.ndarray, numbers: np.ndarray) -> None:
         """One step of gradient descent, scaled by past gradients."""
-        hidden, error = self.predict(context)
         target = classes(numbers)
-        error[np.arange(len(target)), target] -= 1
-        error /= len(target)
+        order = np.argsort(target, kind="stable")
+        context, numbers, target = context[order], numbers[order], target[order]
+        hidden, share = self.hidden(context), np.float32(1 / len(target))
+        error, sums = exponentials(hidden @ self.out + self.out_bias)
+        error *= (share / sums)[:, None]
+        error[np.arange(len(target)), target] -= share
         back = error @ self.out.T
-        for group, rows, inside, right in self.grouped(hidden, numbers, target):
-            inside[right] -= 1
-            inside /= len(target)
+        for group, rows, inside, sums, right in self.grouped(hidden, numbers, target):
+            inside *= (share / sums)[:, None]
+            inside[right] -= share
             back[rows] += inside @ self.words[group].T
             self.step("words", hidden[rows].T @ inside, group)
             self.step("words_bias", inside.sum(axis=0), group)
@@ -185,7 +194,7 @@ def batches(texts: Iterator[np.ndarray], size: int) -> Iterator[tuple[np.ndarray
         line = np.concatenate([gap, *(part for text in held for part in (text, gap))])
         place = np.flatnonzero(line >= 0)
         context = np.where(line < CONTEXT - 1, line + 1, 0)
-        return np.stack([context[place + w] for w in WINDOW], axis=1) + offsets, line[place], np.array([len(t) for t in held])
+        return (np.stack([context[place + w] for w in WINDOW], axis=1) + offsets).astype(np.int16), line[place], np.array([len(t) for t in held])
 
     for text in texts:
         held.append(text)
@@ -197,6 +206,12 @@ def batches(texts: Iterator[np.ndarray], size: int) -> Iterator[tuple[np.ndarray
         yield made()
 
 
+def steps(words: int, size: int) -> list[slice]:
+    """Equal parts of some words, of `size` or a little more if there are as many."""
+    ends = np.linspace(0, words, max(words // size, 1) + 1).astype(int).tolist()
+    return [slice(a, b) for a, b in zip(ends, ends[1:])]
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """word (its hash) and n, how often it occurs in the corpus."""
 
@@ -245,8 +260,8 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS)
             flat, vocabulary = start.value
             own, seen = Network(flat.copy()), 0
             for context, hidden, _ in batches((vocabulary.number(text_words(text)) for (text,) in read), BATCH):
-                for at in range(0, len(hidden), BATCH):
-                    own.train(context[at : at + BATCH], hidden[at : at + BATCH])
+                for part in steps(len(hidden), BATCH):
+                    own.train(context[part], hidden[part])
                 seen += len(hidden)
             if seen:
                 for i, at in enumerate(range(0, len(own.flat), SLICE)):
@@ -290,7 +305,7 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                 yield vocabulary.number(held[-1])
 
         for context, hidden, lengths in batches(texts(), SCORED):
-            logs = np.concatenate([network.log_chances(context[at : at + SCORED], hidden[at : at + SCORED]) for at in range(0, max(len(hidden), 1), SCORED)])
+            logs = np.concatenate([network.log_chances(context[part], hidden[part]) for part in steps(len(hidden), SCORED)])
             rare = np.flatnonzero(hidden == PREDICTED)
             words = np.concatenate(held)[rare]
             at, found = vocabulary.find(vocabulary.others, words)
