@@ -37,7 +37,7 @@ WINDOW = (-2, -1, 1, 2)
 PAD = max(WINDOW)
 ROUNDS = 2
 #: Words of a training step, of a scoring step, and of a partition that are counted at once.
-BATCH, SCORED, COUNTED = 4096, 16_384, 2_000_000
+BATCH, SCORED, COUNTED = 4096, 8192, 2_000_000
 RATE = 0.1
 #: Values of one row when copies of the network are averaged.
 SLICE = 8192
@@ -76,9 +76,10 @@ class Vocabulary:
         return numbers
 
 
-def exponentials(odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """exp of each value, in place, and the sums of the rows. Biases are logs of shares, so none is large."""
-    np.exp(np.minimum(odds, 60, out=odds), out=odds)
+def exponentials(odds: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """exp of each value plus its column's bias, in place, and the sums of the rows. Biases are logs of shares, so none is large."""
+    odds += bias
+    np.exp(np.minimum(odds, np.float32(60), out=odds), out=odds)
     return odds, odds @ np.ones(odds.shape[1], np.float32)
 
 
@@ -134,7 +135,7 @@ class Network:
         bounds = np.searchsorted(target, np.arange(SINGLE, SINGLE + GROUPS + 1, dtype=target.dtype))
         for group in np.flatnonzero(np.diff(bounds)):
             rows = slice(bounds[group], bounds[group + 1])
-            inside, sums = exponentials(hidden[rows] @ self.words[group] + self.words_bias[group])
+            inside, sums = exponentials(hidden[rows] @ self.words[group], self.words_bias[group])
             yield group, rows, inside, sums, (np.arange(len(sums)), (numbers[rows] - SINGLE) // GROUPS)
 
     def log_chances(self, context: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -142,7 +143,7 @@ class Network:
         target = classes(numbers)
         order = np.argsort(target, kind="stable")
         numbers, target, hidden = numbers[order], target[order], self.hidden(context[order])
-        chance, sums = exponentials(hidden @ self.out + self.out_bias)
+        chance, sums = exponentials(hidden @ self.out, self.out_bias)
         found = chance[np.arange(len(target)), target].astype(np.float64) / sums
         for _, rows, inside, sums, right in self.grouped(hidden, numbers, target):
             found[rows] *= inside[right] / sums
@@ -156,7 +157,7 @@ class Network:
         order = np.argsort(target, kind="stable")
         context, numbers, target = context[order], numbers[order], target[order]
         hidden, share = self.hidden(context), np.float32(1 / len(target))
-        error, sums = exponentials(hidden @ self.out + self.out_bias)
+        error, sums = exponentials(hidden @ self.out, self.out_bias)
         error *= (share / sums)[:, None]
         error[np.arange(len(target)), target] -= share
         back = error @ self.out.T
