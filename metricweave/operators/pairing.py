@@ -54,7 +54,8 @@ def pair_with_previous(
     last_of_chunk = rows.groupBy(*key, "_chunk").agg(*last_values).select(
         *key, "_chunk", F.lag(last_row).over(chunk_order).alias("_prev_chunk_last")
     )
-    joined = tagged.join(last_of_chunk, [*key, "_chunk"], "left")
+    # parsed records are estimated far too small, so without the hint the summary would be broadcast
+    joined = tagged.join(last_of_chunk.hint("merge"), [*key, "_chunk"], "left")
     prev = F.coalesce(F.col("_lag"), F.col("_prev_chunk_last"))
     return joined.select(
         *own,

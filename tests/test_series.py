@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metricweave.operators import pairing, sums
+from metricweave.operators import pairing, parse, series, sums
 from metricweave.plans import batch, jobs
 
 from . import model
@@ -184,3 +184,11 @@ def test_reconcile_outcomes_and_totals_of_zero(spark):
     found = sums.reconcile_totals(table([("a", 1), ("b", 0), ("c", 2), ("k ", 5)]), table([("a", 1), ("b", 3), ("d", 0), ("k", 5)]))
     assert {r["key"]: r["outcome"] for r in found.collect()} == {
         "a": "equal", "b": "different", "c": "missing_in_records", "d": "missing_in_sink", "k ": "missing_in_records", "k": "missing_in_sink"}
+
+
+def test_increases_never_gather_a_summary_of_all_series_in_one_place(spark):
+    # made-up readings of one counter
+    rows = [(0, o, DAY + o * 1000, "h", f'{{"idContainer":"a","timestamp":{DAY + o * 1000},"metrics":{{"bytes_total":{v}}}}}') for o, v in enumerate([5, 9, 2])]
+    found = series.hourly_increases(series.metric_series(parse.fragments(records(spark, rows))))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r["increase"] for r in found.collect()] == [6.0]
