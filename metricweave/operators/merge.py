@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import NEEDED_METRICS, WINDOW
 from ..sources.envelope import arrival_key
+from ..sources.tables import deal
 from ..functions.windows import tumbling
 
 SAMPLE = ("idContainer", "timestamp", "window_start")
@@ -72,7 +73,7 @@ def window_merge(frags: DataFrame, size: str = WINDOW) -> DataFrame:
     redelivered copies, so no separate dedupe runs. Memory per group is bounded by the number of
     distinct names, not by the number of fragments.
     """
-    rows = windowed(frags, size).repartition(*SAMPLE)
+    rows = deal(windowed(frags, size), *SAMPLE)
     exploded = rows.select(*SAMPLE, "record_ts", "arrival", _entries_with_marker(F.col("metrics")).alias("e"))
     marker_pos = F.when(F.col("e.name").isNull(), F.col("arrival"))
     per_name = exploded.groupBy(*SAMPLE, F.col("e.name").alias("name"), marker_pos.alias("position")).agg(
@@ -105,7 +106,7 @@ def window_merge_changelog(frags: DataFrame, size: str = WINDOW) -> DataFrame:
     The first value of each name is found once per sample, with its arrival; a fragment's partly merged
     sample is what had arrived by then. All steps share one partitioning by sample.
     """
-    rows = windowed(frags, size).repartition(*SAMPLE)
+    rows = deal(windowed(frags, size), *SAMPLE)
     named = rows.select(*SAMPLE, "arrival", F.explode("metrics").alias("name", "value")).groupBy(*SAMPLE, "name")
     named = named.agg(F.min_by("value", "arrival").alias("value"), F.min("arrival").alias("since"))
     firsts = named.groupBy(*SAMPLE).agg(F.collect_list(F.struct("since", "name", "value")).alias("firsts"))
@@ -122,7 +123,7 @@ def _is_copy(ordered) -> Column:
 
 def running_known(frags: DataFrame, size: str = WINDOW, names=NEEDED_METRICS) -> DataFrame:
     """Per accepted fragment, its sample's merged-so-far value of each of `names`."""
-    rows = windowed(frags, size).repartition(*SAMPLE)
+    rows = deal(windowed(frags, size), *SAMPLE)
     ordered = Window.partitionBy(*SAMPLE).orderBy("arrival")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     firsts = {
@@ -144,7 +145,7 @@ def rekey_windowed(merged: DataFrame) -> DataFrame:
 
 def split_samples(frags: DataFrame, size: str = WINDOW) -> DataFrame:
     """Samples whose fragments fall in two or more windows, with window and fragment counts."""
-    rows = windowed(frags, size).repartition("idContainer", "timestamp")
+    rows = deal(windowed(frags, size), "idContainer", "timestamp")
     positions = rows.select("idContainer", "timestamp", "window_start", "arrival").distinct()
     per_window = positions.groupBy("idContainer", "timestamp", "window_start").agg(F.count(F.lit(1)).alias("n"))
     return (
@@ -156,7 +157,7 @@ def split_samples(frags: DataFrame, size: str = WINDOW) -> DataFrame:
 
 def conflicting_fragments(frags: DataFrame, size: str = WINDOW) -> DataFrame:
     """Names given two or more distinct values inside one merged sample, with the value kept."""
-    rows = windowed(frags, size).repartition(*SAMPLE)
+    rows = deal(windowed(frags, size), *SAMPLE)
     exploded = rows.select(*SAMPLE, "arrival", F.explode(F.col("metrics")).alias("name", "value"))
     per_value = exploded.groupBy(*SAMPLE, "name", "value").agg(F.min("arrival").alias("first_arrival"))
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metricweave.operators import merge, parse
 from metricweave.plans import batch
+from metricweave.sources import tables
 from metricweave.sources.kafka import envelope_from_kafka
 from metricweave.sources.schemas import RECORDS
 
@@ -52,6 +53,12 @@ def test_raw_text_of_accepted_records_is_never_shuffled(spark, sf0001, capsys):
         assert exchanged and not [s for s in exchanged if re.search(r"\bvalue#", s)]
 
 
+def test_larger_inputs_get_more_partitions(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 4096)
+    for query in (batch.merged_samples, batch.conflicting_fragment_report, batch.metric_envelope):
+        assert query(spark, sf0001).rdd.getNumPartitions() > 8  # the session's number
+
+
 def test_kafka_rows_become_envelope_records(spark):
     # Kafka-shaped rows made up for the test: binary key and value
     rows = spark.createDataFrame(
