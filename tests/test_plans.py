@@ -59,6 +59,10 @@ def test_larger_inputs_get_more_partitions(spark, sf0001, monkeypatch):
         assert query(spark, sf0001).rdd.getNumPartitions() > 8  # the session's number
 
 
+def test_a_task_gets_few_megabytes_of_input(spark):
+    assert tables.shuffle_partitions(spark.range(8 << 20).toDF("offset")) >= 32  # 64 MB of numbers
+
+
 def test_kafka_rows_become_envelope_records(spark):
     # Kafka-shaped rows made up for the test: binary key and value
     rows = spark.createDataFrame(
