@@ -38,24 +38,27 @@ EACH_SCHEMA = "partition INT, offset BIGINT, " + NORMALIZED_SCHEMA
 STATE_SCHEMA = "container_id STRING, timestamp BIGINT, metrics MAP<STRING,FLOAT>, record_ts TIMESTAMP"
 
 
+def accepted_copies(records: DataFrame, lateness: str, keep=None) -> DataFrame:
+    """Accepted fragments of a record stream, watermarked, redelivered copies included."""
+    classified = classify_fragments(records.select("topic", "partition", "offset", "record_ts", "value"), keep)
+    return classified.where(F.col("reason").isNull()).drop("reason", "value").withWatermark("record_ts", lateness)
+
+
 def accepted_stream(records: DataFrame, lateness: str, keep=None) -> DataFrame:
     """Accepted fragments of a record stream, watermarked, one per position."""
-    classified = classify_fragments(records.select("topic", "partition", "offset", "record_ts", "value"), keep)
-    return (
-        classified.where(F.col("reason").isNull())
-        .drop("reason", "value")
-        .withWatermark("record_ts", lateness)
-        .dropDuplicates(["topic", "partition", "offset", "record_ts"])
-    )
+    return accepted_copies(records, lateness, keep).dropDuplicates(["topic", "partition", "offset", "record_ts"])
 
 
 def streaming_window_merge(records: DataFrame, size: str = WINDOW, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Merged samples of a record stream, appended once their window closes."""
-    frags = accepted_stream(records, lateness).withColumn("arrival", arrival_key())
+    """Merged samples of a record stream, appended once their window closes.
+
+    Copies of a fragment have its arrival and change no first value, so only the count leaves them out,
+    and the stream keeps no state per position.
+    """
+    frags = accepted_copies(records, lateness).withColumn("arrival", arrival_key())
     w = tumbling(F.col("record_ts"), size)
     merged = frags.groupBy("idContainer", "timestamp", w.alias("w")).agg(
         F.collect_list(F.struct("arrival", F.map_entries("metrics").alias("entries"))).alias("parts"),
-        F.count(F.lit(1)).alias("fragments"),
         F.max("record_ts").alias("last_record_ts"),
     )
     maps = F.transform(F.array_sort("parts"), lambda p: F.map_from_entries(p["entries"]))
@@ -65,7 +68,7 @@ def streaming_window_merge(records: DataFrame, size: str = WINDOW, lateness: str
         F.col("w.start").alias("window_start"),
         first_wins_fold(maps).alias("metrics"),
         "last_record_ts",
-        "fragments",
+        F.size(F.array_distinct("parts.arrival")).cast("long").alias("fragments"),
     )
 
 
