@@ -59,6 +59,17 @@ def test_larger_inputs_get_more_partitions(spark, sf0001, monkeypatch):
         assert query(spark, sf0001).rdd.getNumPartitions() > 8  # the session's number
 
 
+@pytest.mark.parametrize("query", [batch.merged_samples])
+def test_partitions_of_large_inputs_are_not_joined_again(spark, sf0001, monkeypatch, query):
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 2048)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        assert query(spark, sf0001).rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_a_task_gets_few_megabytes_of_input(spark):
     assert tables.shuffle_partitions(spark.range(8 << 20).toDF("offset")) >= 32  # 64 MB of numbers
 
