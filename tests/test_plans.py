@@ -59,7 +59,7 @@ def test_larger_inputs_get_more_partitions(spark, sf0001, monkeypatch):
         assert query(spark, sf0001).rdd.getNumPartitions() > 8  # the session's number
 
 
-@pytest.mark.parametrize("query", [batch.merged_samples, batch.rekeyed_samples])
+@pytest.mark.parametrize("query", [batch.merged_samples, batch.rekeyed_samples, batch.metric_envelope])
 def test_partitions_of_large_inputs_are_not_joined_again(spark, sf0001, monkeypatch, query):
     monkeypatch.setattr(tables, "PARTITION_BYTES", 2048)
     before = spark.conf.get("spark.sql.shuffle.partitions")
