@@ -74,6 +74,14 @@ def test_a_task_gets_few_megabytes_of_input(spark):
     assert tables.shuffle_partitions(spark.range(8 << 20).toDF("offset")) >= 32  # 64 MB of numbers
 
 
+@pytest.mark.parametrize("scan_bytes, most", [(4096, 200), (1, 200)])
+def test_large_files_are_dealt_into_small_tasks(spark, sf0001, monkeypatch, scan_bytes, most):
+    monkeypatch.setattr(tables, "SCAN_BYTES", scan_bytes)
+    records = tables.read_table(spark, sf0001, "metric_records", spread_narrow=True)
+    wanted = min(tables.input_bytes(tables.read_table(spark, sf0001, "metric_records")) // scan_bytes, most)
+    assert records.rdd.getNumPartitions() == wanted > spark.sparkContext.defaultParallelism
+
+
 def test_kafka_rows_become_envelope_records(spark):
     # Kafka-shaped rows made up for the test: binary key and value
     rows = spark.createDataFrame(
