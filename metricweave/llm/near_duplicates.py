@@ -129,24 +129,32 @@ def family_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return dealt.groupBy("root", "low", "high").applyInPandas(link, "a binary, b binary")
 
 
-def near_matrix(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
-    """Which of the sets are near each other: shared elements counted by matrix products."""
+def near_matrix(sets: list[np.ndarray], percent: int, columns: int = 1024, slice_size: int = 1 << 17) -> np.ndarray:
+    """Which of the sets are near each other: shared elements counted by matrix products.
+
+    Elements are dealt into slices of about slice_size, so that no more of them are sorted at once.
+    """
     sizes = np.array([len(s) for s in sets])
-    values, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    common = np.flatnonzero(np.bincount(column, minlength=len(values)) > 1)
-    new = np.full(len(values), -1)
-    new[common] = np.arange(len(common))
-    column = new[column]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
+    elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    slices = len(elements) // slice_size + 1
     shared = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, len(common), columns):
-        a, b = np.searchsorted(column, (start, start + columns))
-        has = np.zeros((len(sets), min(columns, len(common) - start)), np.float32)
-        has[row[a:b], column[a:b] - start] = 1
-        shared += has @ has.T
-    return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    for part in range(slices):
+        here = elements % slices == part
+        _, column, uses = np.unique(elements[here], return_inverse=True, return_counts=True)
+        common = uses > 1
+        kept = common[column]
+        row, column = owner[here][kept], (np.cumsum(common) - 1)[column[kept]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for start in range(0, int(common.sum()), columns):
+            a, b = np.searchsorted(column, (start, start + columns))
+            has = np.zeros((len(sets), columns), np.float32)
+            has[row[a:b], column[a:b] - start] = 1
+            shared += has @ has.T
+    near = np.empty(shared.shape, bool)
+    for i, counts in enumerate(shared):
+        near[i] = 100 * counts >= percent * (sizes[i] + sizes - counts)
+    return near
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

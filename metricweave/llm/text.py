@@ -23,6 +23,18 @@ from ..session import checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that one output batch holds; texts are read one at a time, so memory follows the longest text.
 BATCH_ROWS = 2000
+#: Bytes of rows that Spark hands to Python at once; a batch of whole texts is held on both sides.
+INPUT_BYTES = 2 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's bytes per Arrow batch to INPUT_BYTES, if it allows more.
+
+    Spark has this for whole sessions only. By default, each task holds up to 10,000 texts twice.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() <= INPUT_BYTES:
+        spark.conf.set(name, INPUT_BYTES)
 
 
 def map_rows(
@@ -30,6 +42,7 @@ def map_rows(
 ) -> DataFrame:
     """Apply a generator over a partition's rows (as tuples), with Arrow between Spark and Python."""
     arrow = arrow_schema(df.sparkSession, schema)
+    small_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def read() -> Iterator[tuple]:
@@ -126,6 +139,7 @@ def add_columns(
     """
     at = [df.columns.index(c) for c in inputs]
     added = arrow_schema(df.sparkSession, schema)
+    small_batches(df.sparkSession)
     full = T.StructType([*df.schema.fields, *df.sparkSession.createDataFrame([], schema).schema.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
